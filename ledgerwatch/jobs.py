@@ -3,12 +3,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import measures, reports, rules, scoring
+from ledgerwatch.operators import approx, measures, profiles, quality, reports, rules, scoring
+from ledgerwatch.plans import history, monitoring
+from ledgerwatch.session import checkpoint_dir
 from ledgerwatch.sources import ledger
 from ledgerwatch.sources.ledger import table_path
 
+# Cut-offs of the point-in-time views: the daily run of 2026-06-15 and the one before.
+AS_OF_CUTOFF = dt.datetime(2026, 6, 15)
+PREVIOUS_CUTOFF = dt.datetime(2026, 6, 14)
+
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read_transfers(spark, table_path(data_dir, "transfers"))
@@ -92,3 +100,107 @@ def fund_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pass_through_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.pass_through_candidates(_transfers(spark, data_dir))
+
+
+def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.read_accounts(spark, table_path(data_dir, "accounts"))
+
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.read_case_reviews(spark, table_path(data_dir, "case_reviews"))
+
+
+def _output_dir(spark: SparkSession, job: str) -> str:
+    """Fixed output folder of a job under the shared checkpoint folder; reruns replace it."""
+    return f"{checkpoint_dir(spark)}/ledgerwatch/{job}"
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_report(_transfers(spark, data_dir))
+
+
+def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ledger_validation(_transfers(spark, data_dir))
+
+
+def ledger_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ledger_quality_summary(_transfers(spark, data_dir))
+
+
+def orphan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_transfers(_transfers(spark, data_dir), _accounts(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_transfers(spark, data_dir))
+
+
+def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ingest_lag_quantiles(_transfers(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_activity_summary(_transfers(spark, data_dir))
+
+
+def user_rule_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_rule_measures(_transfers(spark, data_dir))
+
+
+def flagged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = scoring.risk_scores(rules.all_flags(_transfers(spark, data_dir)))
+    return profiles.flagged_user_profiles(scores, _accounts(spark, data_dir))
+
+
+def alerts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    flags = rules.all_flags(_transfers(spark, data_dir))
+    return profiles.alerts_by_country(flags, _accounts(spark, data_dir))
+
+
+def user_rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_rule_matrix(rules.all_flags(_transfers(spark, data_dir)))
+
+
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    flags = rules.all_flags(_transfers(spark, data_dir))
+    return profiles.rule_precision(flags, _reviews(spark, data_dir))
+
+
+def flags_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.flags_as_of(_transfers(spark, data_dir), AS_OF_CUTOFF)
+
+
+def alert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.alert_delta(_transfers(spark, data_dir), PREVIOUS_CUTOFF, AS_OF_CUTOFF)
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_arrival_impact(_transfers(spark, data_dir))
+
+
+def approx_address_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_address_user_counts(_transfers(spark, data_dir))
+
+
+def approx_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_shared_addresses(_transfers(spark, data_dir))
+
+
+def approx_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_kpis(_transfers(spark, data_dir))
+
+
+def approx_top_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_addresses(_transfers(spark, data_dir))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes ledger, alerts and scores as CSV; returns the alerts read back."""
+    return monitoring.export_csv(spark, _transfers(spark, data_dir), _output_dir(spark, "csv_export"))
+
+
+def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monitoring job; returns the scores read back from its output."""
+    return monitoring.monitoring_run(
+        spark, table_path(data_dir, "transfers"), _output_dir(spark, "monitoring_run")
+    )

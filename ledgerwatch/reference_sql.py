@@ -190,3 +190,149 @@ SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, user_id) AS INTEGER) AS
        user_id, risk_score, n_flags, top_rule
 FROM ({RISK_SCORES_SQL}) ORDER BY risk_score DESC, user_id LIMIT 5
 """
+
+DUPLICATE_REPORT_SQL = """
+SELECT tx_id, count(*) AS n_copies, max(user_id) AS user_id, max(ingested_at) AS ingested_at
+FROM transfers GROUP BY tx_id HAVING count(*) > 1
+"""
+
+LEDGER_VALIDATION_SQL = f"""
+WITH t AS ({_LEDGER})
+SELECT tx_id, 'null_user' AS problem FROM t WHERE user_id IS NULL
+UNION ALL SELECT tx_id, 'null_time' FROM t WHERE "timestamp" IS NULL
+UNION ALL SELECT tx_id, 'null_amount' FROM t WHERE amount_usd IS NULL
+UNION ALL SELECT tx_id, 'non_positive_amount' FROM t WHERE amount_usd <= 0
+UNION ALL SELECT tx_id, 'withdrawal_without_address' FROM t WHERE direction = 'withdrawal' AND to_address IS NULL
+UNION ALL SELECT tx_id, 'deposit_with_address' FROM t WHERE direction = 'deposit' AND to_address IS NOT NULL
+UNION ALL SELECT tx_id, 'address_whitespace' FROM t WHERE to_address <> trim(to_address)
+UNION ALL SELECT tx_id, 'arrived_before_time' FROM t WHERE ingested_at < "timestamp"
+"""
+
+LEDGER_QUALITY_SUMMARY_SQL = f"""
+WITH t AS ({_LEDGER}),
+n AS (SELECT (SELECT count(*) FROM transfers) AS n_rows, count(*) AS n_transfers,
+             count(*) - count(tx_id) AS tx_id, count(*) - count(user_id) AS user_id,
+             count(*) - count(name) AS name, count(*) - count(direction) AS direction,
+             count(*) - count(asset) AS asset, count(*) - count(amount_usd) AS amount_usd,
+             count(*) - count(to_address) AS to_address, count(*) - count("timestamp") AS ts,
+             count(*) - count(ingested_at) AS ingested_at FROM t)
+SELECT c.column_name, n.n_rows, n.n_transfers, c.n_null, CAST(c.n_null AS DOUBLE) / n.n_transfers AS null_share
+FROM n, LATERAL (VALUES ('tx_id', n.tx_id), ('user_id', n.user_id), ('name', n.name),
+      ('direction', n.direction), ('asset', n.asset), ('amount_usd', n.amount_usd),
+      ('to_address', n.to_address), ('timestamp', n.ts), ('ingested_at', n.ingested_at)) AS c(column_name, n_null)
+"""
+
+ORPHAN_TRANSFERS_SQL = f"""
+SELECT user_id, count(*) AS n_transfers, CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(38,2)) AS total_usd,
+       min("timestamp") AS first_at
+FROM ({_USERS}) t WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.user_id = t.user_id)
+GROUP BY user_id
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT *, epoch_us(ingested_at) - epoch_us("timestamp") AS lag FROM ({_LEDGER}) WHERE "timestamp" IS NOT NULL)
+SELECT CAST("timestamp" AS DATE) AS day, count(*) AS n_transfers,
+       count(*) FILTER (WHERE lag > 86400000000) AS n_late,
+       CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds,
+       CAST(coalesce(sum(amount_usd) FILTER (WHERE lag > 86400000000), 0) AS DECIMAL(38,2)) AS late_usd
+FROM t GROUP BY CAST("timestamp" AS DATE)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id,
+       count(*) FILTER (WHERE direction = 'deposit') AS n_deposits,
+       count(*) FILTER (WHERE direction = 'withdrawal') AS n_withdrawals,
+       CAST(coalesce(sum(amount_usd) FILTER (WHERE direction = 'deposit'), 0) AS DECIMAL(38,2)) AS deposit_usd,
+       CAST(coalesce(sum(amount_usd) FILTER (WHERE direction = 'withdrawal'), 0) AS DECIMAL(38,2)) AS withdrawal_usd,
+       min("timestamp") AS first_at, max("timestamp") AS last_at,
+       count(DISTINCT asset) AS n_assets,
+       count(DISTINCT to_address) FILTER (WHERE direction = 'withdrawal') AS n_addresses
+FROM ({_USERS}) GROUP BY user_id
+"""
+
+FLAGGED_USER_PROFILES_SQL = f"""
+SELECT s.user_id, s.risk_score, s.n_flags, s.top_rule, a.name, a.country, a.kyc_level, a.status,
+       a.opened_at, a.user_id IS NOT NULL AS has_account
+FROM ({RISK_SCORES_SQL}) s LEFT JOIN accounts a ON a.user_id = s.user_id
+"""
+
+ALERTS_BY_COUNTRY_SQL = f"""
+SELECT a.country, count(*) AS n_alerts, count(DISTINCT f.user_id) AS n_users_flagged,
+       CAST(sum(f.w) AS BIGINT) AS risk_total
+FROM ({_WEIGHTED}) f LEFT JOIN accounts a ON a.user_id = f.user_id
+GROUP BY a.country
+"""
+
+USER_RULE_MATRIX_SQL = f"""
+WITH c AS (
+  SELECT user_id,
+         count(*) FILTER (WHERE rule = 'LARGE_TRANSACTION') AS n_large,
+         count(*) FILTER (WHERE rule = 'STRUCTURING') AS n_structuring,
+         count(*) FILTER (WHERE rule = 'RAPID_FIRE') AS n_rapid_fire,
+         count(*) FILTER (WHERE rule = 'HIGH_VELOCITY') AS n_high_velocity,
+         count(*) FILTER (WHERE rule = 'SHARED_ADDRESS') AS n_shared_address,
+         count(*) FILTER (WHERE rule = 'PASS_THROUGH') AS n_pass_through
+  FROM ({ALL_FLAGS_SQL}) GROUP BY user_id)
+SELECT *, CAST((n_large > 0)::INT + (n_structuring > 0)::INT + (n_rapid_fire > 0)::INT
+             + (n_high_velocity > 0)::INT + (n_shared_address > 0)::INT + (n_pass_through > 0)::INT AS INTEGER) AS n_rules
+FROM c
+"""
+
+_LATEST_OUTCOME = """
+SELECT user_id, label FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) AS rn
+  FROM case_reviews WHERE label IS NOT NULL) WHERE rn = 1
+"""
+
+RULE_PRECISION_SQL = f"""
+WITH u AS (SELECT DISTINCT rule, user_id FROM ({ALL_FLAGS_SQL})),
+j AS (SELECT u.rule, u.user_id, o.label FROM u LEFT JOIN ({_LATEST_OUTCOME}) o ON o.user_id = u.user_id)
+SELECT rule, count(*) AS n_users, count(label) AS n_reviewed,
+       count(*) FILTER (WHERE label = 1) AS n_confirmed,
+       CASE WHEN count(label) > 0 THEN CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) / count(label) END AS precision
+FROM j GROUP BY rule
+"""
+
+APPROX_TOP_ADDRESSES_SQL = f"""
+SELECT to_address, count(*) AS n_withdrawals_est
+FROM ({_LEDGER}) WHERE direction = 'withdrawal' AND to_address IS NOT NULL
+GROUP BY to_address ORDER BY count(*) DESC, to_address LIMIT 100
+"""
+
+
+def restricted(sql: str, condition: str) -> str:
+    """``sql`` evaluated over only the transfers rows satisfying ``condition``."""
+    return sql.replace("FROM transfers", f"FROM (SELECT * FROM transfers WHERE {condition}) transfers")
+
+
+_AS_OF = "ingested_at <= TIMESTAMP '2026-06-15 00:00:00'"
+_PREVIOUS = "ingested_at <= TIMESTAMP '2026-06-14 00:00:00'"
+_ON_TIME = "\"timestamp\" IS NULL OR ingested_at <= \"timestamp\" + INTERVAL 24 HOUR"
+
+FLAGS_AS_OF_SQL = restricted(ALL_FLAGS_SQL, _AS_OF)
+
+ALERT_DELTA_SQL = f"""
+WITH a AS (SELECT user_id, rule, list(row(severity, detail, evidence) ORDER BY severity, detail, evidence) AS l
+           FROM ({restricted(ALL_FLAGS_SQL, _PREVIOUS)}) GROUP BY user_id, rule),
+b AS (SELECT user_id, rule, list(row(severity, detail, evidence) ORDER BY severity, detail, evidence) AS l
+      FROM ({FLAGS_AS_OF_SQL}) GROUP BY user_id, rule),
+j AS (SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.rule, b.rule) AS rule,
+             CASE WHEN a.l IS NULL THEN 'new' WHEN b.l IS NULL THEN 'gone'
+                  WHEN a.l <> b.l THEN 'changed' END AS status
+      FROM a FULL OUTER JOIN b ON a.user_id = b.user_id AND a.rule = b.rule)
+SELECT * FROM j WHERE status IS NOT NULL
+"""
+
+LATE_ARRIVAL_IMPACT_SQL = f"""
+WITH a AS (SELECT user_id, rule, severity, detail, evidence, count(*) AS n
+           FROM ({restricted(ALL_FLAGS_SQL, _ON_TIME)}) GROUP BY ALL),
+b AS (SELECT user_id, rule, severity, detail, evidence, count(*) AS n FROM ({ALL_FLAGS_SQL}) GROUP BY ALL),
+j AS (SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.rule, b.rule) AS rule,
+             coalesce(a.severity, b.severity) AS severity, coalesce(a.detail, b.detail) AS detail,
+             coalesce(a.evidence, b.evidence) AS evidence, coalesce(a.n, 0) AS na, coalesce(b.n, 0) AS nb
+      FROM a FULL OUTER JOIN b ON a.user_id = b.user_id AND a.rule = b.rule AND a.severity = b.severity
+                               AND a.detail = b.detail AND a.evidence = b.evidence)
+SELECT user_id, rule, severity, detail, evidence,
+       CASE WHEN nb > na THEN 'added' ELSE 'removed' END AS change, CAST(abs(nb - na) AS BIGINT) AS n
+FROM j WHERE na <> nb
+"""

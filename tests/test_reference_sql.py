@@ -35,3 +35,41 @@ def test_query_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, duck_rows(data_dir, sql))
+
+
+MORE_CASES = [
+    ("duplicate_report", R.DUPLICATE_REPORT_SQL),
+    ("ledger_validation", R.LEDGER_VALIDATION_SQL),
+    ("ledger_quality_summary", R.LEDGER_QUALITY_SUMMARY_SQL),
+    ("orphan_transfers", R.ORPHAN_TRANSFERS_SQL),
+    ("late_arrivals", R.LATE_ARRIVALS_SQL),
+    ("user_activity_summary", R.USER_ACTIVITY_SUMMARY_SQL),
+    ("flagged_user_profiles", R.FLAGGED_USER_PROFILES_SQL),
+    ("alerts_by_country", R.ALERTS_BY_COUNTRY_SQL),
+    ("user_rule_matrix", R.USER_RULE_MATRIX_SQL),
+    ("rule_precision", R.RULE_PRECISION_SQL),
+    ("approx_top_addresses", R.APPROX_TOP_ADDRESSES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_more_queries_match_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(df, duck_rows(data_dir, sql))
+
+
+HISTORY_CASES = [
+    ("flags_as_of", R.FLAGS_AS_OF_SQL),
+    ("alert_delta", R.ALERT_DELTA_SQL),
+    ("late_arrival_impact", R.LATE_ARRIVAL_IMPACT_SQL),
+    ("csv_export", R.ALL_FLAGS_SQL),
+    ("monitoring_run", R.RISK_SCORES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", HISTORY_CASES, ids=[c[0] for c in HISTORY_CASES])
+def test_history_and_outputs_match_sql(spark, odd_dir, name, sql):
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same_rows(df, duck_rows(odd_dir, sql))
