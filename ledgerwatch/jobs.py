@@ -7,10 +7,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import approx, measures, profiles, quality, reports, rules, scoring
-from ledgerwatch.plans import history, monitoring
+from ledgerwatch.operators import approx, graph, measures, profiles, quality, reports, rules, scoring
+from ledgerwatch.plans import history, monitoring, scenarios
 from ledgerwatch.session import checkpoint_dir
-from ledgerwatch.sources import ledger
+from ledgerwatch.sources import feed, ledger
 from ledgerwatch.sources.ledger import table_path
 
 # Cut-offs of the point-in-time views: the daily run of 2026-06-15 and the one before.
@@ -204,3 +204,67 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.monitoring_run(
         spark, table_path(data_dir, "transfers"), _output_dir(spark, "monitoring_run")
     )
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.read_feed(spark, table_path(data_dir, "transfer_feed"))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_quarantine(_feed(spark, data_dir))
+
+
+def ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quarantine and the typed feed transfers; returns the latter read back."""
+    out = _output_dir(spark, "ledger_ingest")
+    lines = _feed(spark, data_dir)
+    monitoring.write_table(feed.feed_quarantine(lines), f"{out}/quarantine")
+    monitoring.write_table(feed.feed_transfers(lines), f"{out}/transfers")
+    return ledger.read_transfers(spark, f"{out}/transfers")
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the ledger merged with the validated feed; returns it read back."""
+    out = _output_dir(spark, "ledger_upsert")
+    merged = feed.upsert_ledger(_transfers(spark, data_dir), feed.feed_transfers(_feed(spark, data_dir)))
+    monitoring.write_table(merged, f"{out}/ledger")
+    return ledger.read_transfers(spark, f"{out}/ledger")
+
+
+def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.address_clusters(_transfers(spark, data_dir))
+
+
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _transfers(spark, data_dir)
+    scores = scoring.risk_scores(rules.all_flags(t))
+    return graph.cluster_summary(t, graph.address_clusters(t), scores)
+
+
+def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.read_rule_settings(spark, table_path(data_dir, "rule_settings"))
+
+
+def scenario_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scenarios.scenario_flags(_transfers(spark, data_dir), _settings(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    settings = _settings(spark, data_dir)
+    flags = scenarios.scenario_flags(_transfers(spark, data_dir), settings)
+    return scenarios.threshold_sweep(flags, settings)
+
+
+def scenario_flag_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    settings = _settings(spark, data_dir)
+    flags = scenarios.scenario_flags(_transfers(spark, data_dir), settings)
+    return scenarios.scenario_flag_diff(flags, settings)
+
+
+def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes scores partitioned by scenario; returns them read back."""
+    out = f"{_output_dir(spark, 'scenario_monitoring_run')}/scores"
+    flags = scenarios.scenario_flags(_transfers(spark, data_dir), _settings(spark, data_dir))
+    scores = scenarios.scenario_scores(flags)
+    scores.write.mode("overwrite").partitionBy("scenario_id").parquet(out)
+    return spark.read.parquet(out).select("scenario_id", "user_id", "risk_score", "n_flags", "top_rule")

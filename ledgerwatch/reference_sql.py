@@ -336,3 +336,44 @@ SELECT user_id, rule, severity, detail, evidence,
        CASE WHEN nb > na THEN 'added' ELSE 'removed' END AS change, CAST(abs(nb - na) AS BIGINT) AS n
 FROM j WHERE na <> nb
 """
+
+_FEED_TYPED = r"""
+WITH l AS (SELECT DISTINCT * FROM transfer_feed),
+p AS (SELECT *, trim(tx_id) AS t_tx, trim(user_id) AS t_user, lower(trim(direction)) AS t_dir,
+             trim(amount_usd) AS t_amt, trim("timestamp") AS t_ts FROM l),
+q AS (SELECT *,
+        CASE WHEN regexp_full_match(t_amt, '([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?')
+             THEN TRY_CAST(replace(t_amt, ',', '') AS DECIMAL(18,2)) END AS amt,
+        CASE WHEN regexp_full_match(t_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+             THEN CASE WHEN contains(t_ts, '.') THEN TRY_STRPTIME(replace(t_ts, 'T', ' '), '%Y-%m-%d %H:%M:%S.%f')
+                       ELSE TRY_STRPTIME(replace(t_ts, 'T', ' '), '%Y-%m-%d %H:%M:%S') END END AS ts
+      FROM p),
+r AS (SELECT *, CASE
+        WHEN t_tx IS NULL OR NOT regexp_full_match(t_tx, '[0-9]{1,18}') THEN 'bad_tx_id'
+        WHEN t_user IS NULL OR NOT regexp_full_match(t_user, 'U[0-9]{10}') THEN 'bad_user_id'
+        WHEN t_dir IS NULL OR t_dir NOT IN ('withdrawal', 'deposit') THEN 'bad_direction'
+        WHEN amt IS NULL OR amt <= 0 THEN 'bad_amount'
+        WHEN ts IS NULL THEN 'bad_timestamp' END AS reason
+      FROM q)
+SELECT * FROM r
+"""
+
+FEED_QUARANTINE_SQL = f"SELECT source_file, line_no, reason FROM ({_FEED_TYPED}) WHERE reason IS NOT NULL"
+
+LEDGER_INGEST_SQL = f"""
+SELECT tx_id, user_id, name, direction, asset, amount_usd, to_address, "timestamp", ingested_at FROM (
+  SELECT CAST(t_tx AS BIGINT) AS tx_id, t_user AS user_id, name, t_dir AS direction, asset,
+         amt AS amount_usd, to_address, CAST(ts AS TIMESTAMP) AS "timestamp", received_at AS ingested_at,
+         row_number() OVER (PARTITION BY CAST(t_tx AS BIGINT)
+                            ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM ({_FEED_TYPED}) WHERE reason IS NULL) WHERE rn = 1
+"""
+
+LEDGER_UPSERT_SQL = f"""
+WITH u AS (
+  SELECT *, 1 AS from_ledger FROM ({_LEDGER})
+  UNION ALL SELECT *, 0 AS from_ledger FROM ({LEDGER_INGEST_SQL}))
+SELECT tx_id, user_id, name, direction, asset, amount_usd, to_address, "timestamp", ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ingested_at DESC, from_ledger DESC) AS rn FROM u)
+WHERE rn = 1
+"""

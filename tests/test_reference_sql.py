@@ -73,3 +73,18 @@ HISTORY_CASES = [
 def test_history_and_outputs_match_sql(spark, odd_dir, name, sql):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, duck_rows(odd_dir, sql))
+
+
+FEED_CASES = [
+    ("feed_quarantine", R.FEED_QUARANTINE_SQL),
+    ("ledger_ingest", R.LEDGER_INGEST_SQL),
+    ("ledger_upsert", R.LEDGER_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_feed_queries_match_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(df, duck_rows(data_dir, sql))
