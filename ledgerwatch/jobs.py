@@ -4,12 +4,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch import schema
 from ledgerwatch.operators import approx, graph, measures, profiles, quality, reports, rules, scoring
 from ledgerwatch.plans import history, monitoring, scenarios
 from ledgerwatch.session import checkpoint_dir
+from ledgerwatch.streaming import monitor
 from ledgerwatch.sources import feed, ledger
 from ledgerwatch.sources.ledger import table_path
 
@@ -268,3 +271,21 @@ def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scenarios.scenario_scores(flags)
     scores.write.mode("overwrite").partitionBy("scenario_id").parquet(out)
     return spark.read.parquet(out).select("scenario_id", "user_id", "risk_score", "n_flags", "top_rule")
+
+
+def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors the ledger in weekly arrival windows; returns the alerts after the last one."""
+    state = f"{checkpoint_dir(spark)}/ledgerwatch/incremental_monitoring/{_run_id()}"
+    out = monitor.incremental_monitoring(
+        spark,
+        _transfers(spark, data_dir),
+        state,
+        {"alerts": rules.all_flags},
+        batch=dt.timedelta(days=7),
+        derived={"risk_scores": ("alerts", scoring.risk_scores)},
+    )
+    return spark.read.schema(schema.ALERTS).parquet(out["alerts"])
+
+
+def _run_id() -> str:
+    return uuid.uuid4().hex
