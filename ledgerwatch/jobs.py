@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schema
-from ledgerwatch.operators import approx, graph, measures, profiles, quality, reports, rules, scoring
+from ledgerwatch.operators import approx, evidence, graph, measures, profiles, quality, reports, rules, scoring
 from ledgerwatch.plans import history, monitoring, scenarios
 from ledgerwatch.session import checkpoint_dir
 from ledgerwatch.streaming import monitor
@@ -289,3 +289,7 @@ def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_id() -> str:
     return uuid.uuid4().hex
+
+
+def alert_evidence_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evidence.alert_evidence_transfers(_transfers(spark, data_dir))

@@ -377,3 +377,37 @@ SELECT tx_id, user_id, name, direction, asset, amount_usd, to_address, "timestam
   SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ingested_at DESC, from_ledger DESC) AS rn FROM u)
 WHERE rn = 1
 """
+
+ALERT_EVIDENCE_TRANSFERS_SQL = f"""
+WITH t AS ({_USERS}),
+w AS ({_WITHDRAWALS}),
+band AS (SELECT * FROM t WHERE amount_usd >= 90000 AND amount_usd < 100000),
+d AS ({DAILY_WITHDRAWAL_COUNTS_SQL}),
+busy AS (SELECT user_id, min(day) AS day FROM
+           (SELECT *, max(n_withdrawals) OVER (PARTITION BY user_id) AS peak FROM d)
+         WHERE n_withdrawals = peak AND peak > 5 GROUP BY user_id),
+pk AS (SELECT user_id, peak_at FROM ({PEAK_24H_OUTFLOW_SQL}) WHERE peak_usd >= 1000000),
+e AS (SELECT DISTINCT to_address, user_id FROM t WHERE direction = 'withdrawal' AND to_address IS NOT NULL),
+sh AS (SELECT to_address FROM e GROUP BY to_address HAVING count(*) >= 5),
+o AS ({_DEPOSIT_OUTFLOW}),
+best AS (SELECT tx_id, user_id, t0 FROM (
+           SELECT *, row_number() OVER (PARTITION BY user_id
+                     ORDER BY abs(CAST(sent AS DOUBLE) - CAST(amt AS DOUBLE)) / CAST(amt AS DOUBLE), t0, tx_id) AS rn
+           FROM o WHERE sent >= 0.8 * amt AND sent <= 1.5 * amt) WHERE rn = 1)
+SELECT user_id, 'LARGE_TRANSACTION' AS rule, tx_id, CAST(NULL AS VARCHAR) AS to_address FROM t WHERE amount_usd >= 100000
+UNION ALL
+SELECT user_id, 'STRUCTURING', tx_id, NULL FROM band WHERE user_id IN (SELECT user_id FROM band GROUP BY user_id HAVING count(*) >= 2)
+UNION ALL
+SELECT t.user_id, 'RAPID_FIRE', t.tx_id, NULL FROM t JOIN busy ON busy.user_id = t.user_id
+  AND CAST(t."timestamp" AS DATE) = busy.day WHERE t.direction = 'withdrawal' AND t."timestamp" IS NOT NULL
+UNION ALL
+SELECT w.user_id, 'HIGH_VELOCITY', w.tx_id, NULL FROM w JOIN pk ON pk.user_id = w.user_id
+  AND w.ts > pk.peak_at - INTERVAL 24 HOUR AND w.ts <= pk.peak_at
+UNION ALL
+SELECT t.user_id, 'SHARED_ADDRESS', t.tx_id, t.to_address FROM t JOIN sh USING (to_address) WHERE t.direction = 'withdrawal'
+UNION ALL
+SELECT user_id, 'PASS_THROUGH', tx_id, NULL FROM best
+UNION ALL
+SELECT w.user_id, 'PASS_THROUGH', w.tx_id, NULL FROM w JOIN best b ON b.user_id = w.user_id
+  AND w.ts > b.t0 AND w.ts <= b.t0 + INTERVAL 24 HOUR
+"""

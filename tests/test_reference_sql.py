@@ -88,3 +88,8 @@ def test_feed_queries_match_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, duck_rows(data_dir, sql))
+
+
+def test_alert_evidence_matches_sql(spark, odd_dir):
+    df = jobs.alert_evidence_transfers(spark, odd_dir)
+    assert_same_rows(df, duck_rows(odd_dir, R.ALERT_EVIDENCE_TRANSFERS_SQL))
