@@ -293,3 +293,9 @@ def _run_id() -> str:
 
 def alert_evidence_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.alert_evidence_transfers(_transfers(spark, data_dir))
+
+
+def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerwatch.operators import model
+
+    return model.review_outcome_model(_transfers(spark, data_dir), _reviews(spark, data_dir))
