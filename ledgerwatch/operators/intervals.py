@@ -35,7 +35,7 @@ def _offset(value: Column | int) -> Column:
 
 def interval_sums(
     data: DataFrame,
-    queries: DataFrame,
+    queries: DataFrame | None,
     *,
     key: str,
     time: str,
@@ -52,45 +52,66 @@ def interval_sums(
     ``time`` is a long microsecond key present in both inputs; ``lower`` and
     ``upper`` are microsecond offsets, constants or columns of ``queries``.
     ``values`` maps each output name to a data column; null values count as
-    zero.  Returns ``query_id``, the payload columns of the query and one sum
-    column per entry of ``values``.
+    zero.  With ``queries=None`` every data row is a query ending at its own
+    time (``upper`` must then be 0), and the data row itself serves as the
+    upper probe.  Returns ``query_id``, the payload columns of the query and
+    one sum column per entry of ``values``.
     """
     names = list(values)
     values = [values[n] for n in names]
-    payload = list(payload)
+    payload = [c for c in payload if c != query_id]
     vtypes = {v: data.schema[v].dataType for v in values}
-
-    data_rows = data.select(
-        F.col(key).alias("_k"),
-        F.col(time).alias("_t"),
-        *[F.coalesce(F.col(v), F.lit(0).cast(vtypes[v])).alias(f"_v{i}") for i, v in enumerate(values)],
-        F.lit(None).cast(queries.schema[query_id].dataType).alias("_q"),
-        F.lit(None).cast("int").alias("_side"),
-    )
-    probes = queries.select(
+    source = data if queries is None else queries
+    ptypes = {c: source.schema[c].dataType for c in payload}
+    qtype = source.schema[query_id].dataType
+    zeros = [F.lit(0).cast(vtypes[v]).alias(f"_v{i}") for i, v in enumerate(values)]
+    nulls = [F.lit(None).cast(ptypes[c]).alias(c) for c in payload]
+
+    def ends(*pairs):
+        return F.explode(
+            F.array(*[F.struct(F.lit(side).alias("side"), _offset(off).alias("off")) for side, off in pairs])
+        ).alias("_e")
+
+    value_cols = [F.coalesce(F.col(v), F.lit(0).cast(vtypes[v])).alias(f"_v{i}") for i, v in enumerate(values)]
+    if queries is None:
+        data_rows = data.select(
+            F.col(key).alias("_k"),
+            F.col(time).alias("_t"),
+            *value_cols,
+            F.col(query_id).alias("_q"),
+            F.lit(1).alias("_side"),
+            *[F.col(c) for c in payload],
+        )
+        probe_source, probe_ends = data, ends((0, lower))
+    else:
+        data_rows = data.select(
+            F.col(key).alias("_k"),
+            F.col(time).alias("_t"),
+            *value_cols,
+            F.lit(None).cast(qtype).alias("_q"),
+            F.lit(None).cast("int").alias("_side"),
+            *nulls,
+        )
+        probe_source, probe_ends = queries, ends((0, lower), (1, upper))
+    probes = probe_source.select(
         F.col(key).alias("_k"),
         F.col(time).alias("_qt"),
         F.col(query_id).alias("_q"),
-        F.array(
-            F.struct(F.lit(0).alias("side"), _offset(lower).alias("off")),
-            F.struct(F.lit(1).alias("side"), _offset(upper).alias("off")),
-        ).alias("_ends"),
-    ).select(
-        "_k",
-        "_q",
-        F.explode("_ends").alias("_e"),
-        "_qt",
+        *[F.col(c) for c in payload],
+        probe_ends,
     ).select(
         "_k",
         (F.col("_qt") + F.col("_e.off")).alias("_t"),
-        *[F.lit(0).cast(vtypes[v]).alias(f"_v{i}") for i, v in enumerate(values)],
+        *zeros,
         "_q",
         F.col("_e.side").alias("_side"),
+        *payload,
     )
 
     rows = data_rows.unionByName(probes).withColumn(
-        "_b", (F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket_micros))) / F.lit(bucket_micros)
-    ).withColumn("_b", F.col("_b").cast("long"))
+        "_b",
+        ((F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket_micros))) / F.lit(bucket_micros)).cast("long"),
+    )
 
     totals = rows.groupBy("_k", "_b").agg(
         *[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(values))]
@@ -115,6 +136,7 @@ def interval_sums(
         .select(
             "_q",
             "_side",
+            *payload,
             *[
                 (F.col(f"_o{i}") + F.sum(f"_v{i}").over(running)).alias(f"_c{i}")
                 for i in range(len(values))
@@ -122,7 +144,8 @@ def interval_sums(
         )
         .filter(F.col("_q").isNotNull())
     )
-    sums = prefix.groupBy("_q").agg(
+    # Both probes of a query carry the same payload, so it is part of the key.
+    sums = prefix.groupBy("_q", *payload).agg(
         *[
             (
                 F.sum(F.when(F.col("_side") == 1, F.col(f"_c{i}")))
@@ -131,7 +154,4 @@ def interval_sums(
             for i in range(len(values))
         ]
     )
-    result = sums.withColumnRenamed("_q", query_id)
-    if payload:
-        result = result.join(queries.select(query_id, *payload), query_id)
-    return result
+    return sums.withColumnRenamed("_q", query_id)

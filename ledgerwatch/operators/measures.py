@@ -99,7 +99,7 @@ def trailing_outflow(transfers: DataFrame, window_hours: int = 24) -> DataFrame:
     w = used_withdrawals(transfers).withColumn("one", F.lit(1).cast("long"))
     return interval_sums(
         w,
-        w,
+        None,
         key="user_id",
         time="t",
         values={"window_usd": "amount_usd", "window_count": "one"},

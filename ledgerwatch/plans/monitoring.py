@@ -61,7 +61,7 @@ def monitoring_run(
     transfers = ledger.read_transfers(spark, transfers_path)
 
     write_table(ledger.transactions(transfers), out.table("ledger"))
-    typed = spark.read.schema(schema.TRANSFERS).parquet(out.table("ledger"))
+    typed = ledger.mark_collapsed(spark.read.schema(schema.TRANSFERS).parquet(out.table("ledger")))
 
     write_table(rules.all_flags(typed, th), out.table("alerts"))
     flags = spark.read.schema(schema.ALERTS).parquet(out.table("alerts"))

@@ -9,9 +9,13 @@ collapse afterwards; the collapse then shuffles only the rows a rule needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch import schema
 
+# Column metadata on ``tx_id`` recording that a frame holds one row per transfer.
+ONE_ROW_PER_TRANSFER = "ledgerwatch.one_row_per_transfer"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -38,6 +42,22 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.TRANSFER_FEED).parquet(path)
 
 
+def mark_collapsed(df: DataFrame) -> DataFrame:
+    """Record that ``df`` already holds one row per ``tx_id`` (a written typed ledger).
+
+    The mark travels with the ``tx_id`` column through filters and projections,
+    and rules then skip the collapse and its shuffle.  Reading a table with an
+    explicit schema drops it.
+    """
+    return df.withColumn(
+        "tx_id", F.col("tx_id").alias("tx_id", metadata={ONE_ROW_PER_TRANSFER: True})
+    )
+
+
+def is_collapsed(df: DataFrame) -> bool:
+    return "tx_id" in df.columns and bool(df.schema["tx_id"].metadata.get(ONE_ROW_PER_TRANSFER))
+
+
 def collapse_replays(df: DataFrame) -> DataFrame:
     """One row per ``tx_id`` of a projection that includes ``tx_id``.
 
@@ -46,11 +66,13 @@ def collapse_replays(df: DataFrame) -> DataFrame:
     partial step over near-unique keys, so the shuffle is even whatever the
     skew of users.  Because every column is a grouping key, column pruning
     above it cannot alter it, and branches reading the same projection share
-    one exchange.
+    one exchange.  A frame marked by ``mark_collapsed`` is returned unchanged.
     """
+    if is_collapsed(df):
+        return df
     return df.distinct()
 
 
 def transactions(transfers: DataFrame) -> DataFrame:
     """The typed ledger with one row per transfer, values unchanged."""
-    return collapse_replays(transfers).select(*schema.TRANSFER_COLUMNS)
+    return collapse_replays(transfers.select(*schema.TRANSFER_COLUMNS))

@@ -201,3 +201,13 @@ def test_empty_ledger_keeps_schemas(spark):
     flags = rules.all_flags(empty)
     assert flags.columns == schema.ALERT_COLUMNS and flags.count() == 0
     assert scoring.risk_scores(flags).columns == schema.SCORE_COLUMNS
+
+
+def test_marked_ledger_skips_collapse_with_same_result(spark, boundary):
+    from ledgerwatch.sources import ledger
+
+    unique = ledger.transactions(boundary)
+    marked = ledger.mark_collapsed(unique)
+    assert ledger.is_collapsed(marked.filter("amount_usd > 0").select("tx_id", "user_id"))
+    assert not ledger.is_collapsed(unique)
+    assert normalized(rules.all_flags(marked).collect()) == normalized(rules.all_flags(boundary).collect())
