@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schema
 from ledgerwatch.operators import approx, evidence, graph, measures, profiles, quality, reports, rules, scoring
-from ledgerwatch.plans import history, monitoring, scenarios
+from ledgerwatch.plans import history, monitoring, scenarios, snapshots
 from ledgerwatch.session import checkpoint_dir
 from ledgerwatch.streaming import monitor
 from ledgerwatch.sources import feed, ledger
@@ -299,3 +299,7 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerwatch.operators import model
 
     return model.review_outcome_model(_transfers(spark, data_dir), _reviews(spark, data_dir))
+
+
+def daily_risk_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.daily_risk_snapshots(_transfers(spark, data_dir))
