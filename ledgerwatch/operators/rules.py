@@ -40,6 +40,11 @@ def large_transactions(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS
         F.max("amount_usd").alias("max_usd"),
         F.sum("amount_usd").alias("total_usd"),
     )
+    return large_alerts(per_user, th)
+
+
+def large_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Large-transfer alerts from per-user ``n, max_usd, total_usd``."""
     return _alerts(
         per_user,
         "LARGE_TRANSACTION",
@@ -115,7 +120,11 @@ def shared_addresses(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS)
     join back to the edges is an equi-join that AQE splits if one address is
     paid by very many users.
     """
-    edges = m.address_edges(transfers)
+    return shared_alerts(m.address_edges(transfers), th)
+
+
+def shared_alerts(edges: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Shared-address alerts from distinct (to_address, user_id) edges."""
     shared = m.address_users(edges).filter(F.col("n_users") >= th.shared_min_users)
     pairs = edges.join(shared, "to_address")
     return _alerts(
