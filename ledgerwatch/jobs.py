@@ -303,3 +303,22 @@ def review_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_risk_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.daily_risk_snapshots(_transfers(spark, data_dir))
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerwatch.operators import anomaly
+
+    t = _transfers(spark, data_dir)
+    return anomaly.anomaly_scores(t, scoring.risk_scores(rules.all_flags(t)))
+
+
+def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the runs of 2026-06-14, 2026-06-15 and the full ledger into an alert store."""
+    from ledgerwatch.plans import alert_store
+
+    t = _transfers(spark, data_dir)
+    latest = t.agg({"ingested_at": "max"}).first()[0]
+    runs = [(cut, history.flags_as_of(t, cut)) for cut in (PREVIOUS_CUTOFF, AS_OF_CUTOFF)]
+    if latest is not None:
+        runs.append((latest, rules.all_flags(t)))
+    return alert_store.upsert_runs(spark, runs, _output_dir(spark, "alert_store_upsert"))
