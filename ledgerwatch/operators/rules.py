@@ -23,12 +23,14 @@ Rule = Callable[[DataFrame, Thresholds], DataFrame]
 
 
 def _alerts(df: DataFrame, rule: str, detail: Column, evidence: Column) -> DataFrame:
+    extra = [F.col("_address")] if "_address" in df.columns else []
     return df.select(
         F.col("user_id"),
         F.lit(rule).alias("rule"),
         F.lit(RULE_SEVERITY[rule]).alias("severity"),
         detail.alias("detail"),
         evidence.alias("evidence"),
+        *extra,
     )
 
 
@@ -123,16 +125,23 @@ def shared_addresses(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS)
     return shared_alerts(m.address_edges(transfers), th)
 
 
-def shared_alerts(edges: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Shared-address alerts from distinct (to_address, user_id) edges."""
+def shared_alerts(
+    edges: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, keep_address: bool = False
+) -> DataFrame:
+    """Shared-address alerts from distinct (to_address, user_id) edges.
+
+    ``keep_address`` adds the full address as a sixth column, for callers that
+    later replace the alerts of particular addresses.
+    """
     shared = m.address_users(edges).filter(F.col("n_users") >= th.shared_min_users)
     pairs = edges.join(shared, "to_address")
-    return _alerts(
-        pairs,
+    alerts = _alerts(
+        pairs.withColumn("_address", F.col("to_address")),
         "SHARED_ADDRESS",
         text.shared_detail(F.col("n_users")),
         text.shared_evidence(F.col("to_address"), F.col("n_users"), th.address_prefix_chars),
     )
+    return alerts if keep_address else alerts.select(*ALERT_COLUMNS)
 
 
 def closest_pass_through(candidates: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
