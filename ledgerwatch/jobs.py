@@ -274,13 +274,13 @@ def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitors the ledger in weekly arrival windows; returns the alerts after the last one."""
+    """Monitors the ledger in weekly arrival windows, re-screening only the users and
+    addresses each window touches; returns the alerts after the last window."""
     state = f"{checkpoint_dir(spark)}/ledgerwatch/incremental_monitoring/{_run_id()}"
-    out = monitor.incremental_monitoring(
+    out = monitor.incremental_alerts(
         spark,
         _transfers(spark, data_dir),
         state,
-        {"alerts": rules.all_flags},
         batch=dt.timedelta(days=7),
         derived={"risk_scores": ("alerts", scoring.risk_scores)},
     )
