@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
@@ -21,7 +22,7 @@ def epoch_micros(ts: Column) -> Column:
     return (
         F.unix_date(F.to_date(ts)).cast("long") * MICROS_PER_DAY
         + F.hour(ts).cast("long") * MICROS_PER_HOUR
-        + F.minute(ts).cast("long") * (60 * MICROS_PER_SECOND)
+        + F.minute(ts).cast("long") * MICROS_PER_MINUTE
         + (F.extract(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("long")
     )
 

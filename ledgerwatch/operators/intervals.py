@@ -14,7 +14,10 @@ and including time ``x``.  The prefix sums are computed in time buckets:
    offsets and this window share one hash partitioning on (key, bucket).
 
 A key's rows are therefore spread over all of its time buckets, and no task
-sees more than one bucket of one key.
+sees more than one bucket of one key.  Buckets are one minute wide by default:
+an account holding a third of a year-long ledger then puts a 1/525600 share of
+its rows on one running-sum task, while the per-key offsets window sorts only
+one total per active minute (at most 525600 rows per key and year).
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.timekeys import MICROS_PER_HOUR
+from ledgerwatch.functions.timekeys import MICROS_PER_MINUTE
 
-DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
+DEFAULT_BUCKET_MICROS = MICROS_PER_MINUTE
 
 
 def _offset(value: Column | int) -> Column:
