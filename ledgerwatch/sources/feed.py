@@ -78,11 +78,14 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_transfers(feed: DataFrame) -> DataFrame:
-    """Valid lines typed as ledger rows, one per tx_id: the latest arrival wins,
-    then the greatest file name, then the greatest line number."""
+# Order of competing lines for one tx_id: latest arrival, then file name, then line number.
+ORDER_COLUMNS = ("ingested_at", "_source_file", "_line_no")
+
+
+def candidate_rows(feed: DataFrame) -> DataFrame:
+    """Valid lines typed as ledger rows, with the keys that order competing lines."""
     valid = typed_lines(feed).filter(F.col("reason").isNull())
-    row = F.struct(
+    return valid.select(
         F.col("_tx").alias("tx_id"),
         F.col("_user").alias("user_id"),
         F.col("name"),
@@ -92,15 +95,31 @@ def feed_transfers(feed: DataFrame) -> DataFrame:
         F.col("to_address"),
         F.col("_time").alias("timestamp"),
         F.col("received_at").alias("ingested_at"),
+        F.col("source_file").alias("_source_file"),
+        F.col("line_no").alias("_line_no"),
     )
-    order = F.struct("received_at", "source_file", "line_no")
+
+
+def latest_candidates(candidates: DataFrame) -> DataFrame:
+    """One candidate per tx_id, the greatest by ``ORDER_COLUMNS``.
+
+    Taking the greatest is associative, so candidates reduced per batch of
+    lines and reduced again give the same row as one reduction over all lines.
+    """
+    columns = [*TRANSFER_COLUMNS, "_source_file", "_line_no"]
     return (
-        valid.groupBy(F.col("_tx").alias("_key"))
-        .agg(F.max_by(row, order).alias("r"))
+        candidates.groupBy(F.col("tx_id").alias("_key"))
+        .agg(F.max_by(F.struct(*columns), F.struct(*ORDER_COLUMNS)).alias("r"))
         .select("r.*")
     )
 
 
+def feed_transfers(feed: DataFrame) -> DataFrame:
+    """Valid lines typed as ledger rows, one per tx_id: the latest arrival wins,
+    then the greatest file name, then the greatest line number."""
+    return latest_candidates(candidate_rows(feed)).select(*TRANSFER_COLUMNS)
+
+
 def upsert_ledger(transfers: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Merge typed feed transfers into the ledger by tx_id; a later arrival wins.
 
