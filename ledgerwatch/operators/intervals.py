@@ -48,6 +48,8 @@ def interval_sums(
     upper: Column | int,
     payload: Sequence[str] = (),
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    collapse: bool = False,
+    data_id: str | None = None,
 ) -> DataFrame:
     """For each query row, sum each value over data rows of the same key with
     time in ``(q.time + lower, q.time + upper]``.
@@ -59,6 +61,12 @@ def interval_sums(
     time (``upper`` must then be 0), and the data row itself serves as the
     upper probe.  Returns ``query_id``, the payload columns of the query and
     one sum column per entry of ``values``.
+
+    With ``collapse`` the inputs may hold identical copies of a row (replays);
+    copies fall into the same (key, bucket) partition, so they are removed
+    there, after the shuffle the sums need anyway, instead of by a shuffle of
+    their own.  A data row is then identified by ``data_id`` (the query id
+    when ``queries`` is None), so distinct rows with equal values stay apart.
     """
     names = list(values)
     values = [values[n] for n in names]
@@ -76,6 +84,8 @@ def interval_sums(
         ).alias("_e")
 
     value_cols = [F.coalesce(F.col(v), F.lit(0).cast(vtypes[v])).alias(f"_v{i}") for i, v in enumerate(values)]
+    if collapse and queries is not None and data_id is None:
+        raise ValueError("collapse with separate queries needs data_id")
     if queries is None:
         data_rows = data.select(
             F.col(key).alias("_k"),
@@ -94,6 +104,7 @@ def interval_sums(
             F.lit(None).cast(qtype).alias("_q"),
             F.lit(None).cast("int").alias("_side"),
             *nulls,
+            *([F.col(data_id).alias("_id")] if collapse else []),
         )
         probe_source, probe_ends = queries, ends((0, lower), (1, upper))
     probes = probe_source.select(
@@ -110,11 +121,15 @@ def interval_sums(
         F.col("_e.side").alias("_side"),
         *payload,
     )
+    if collapse and queries is not None:
+        probes = probes.withColumn("_id", F.lit(None).cast(data.schema[data_id].dataType))
 
     rows = data_rows.unionByName(probes).withColumn(
         "_b",
         ((F.col("_t") - F.pmod(F.col("_t"), F.lit(bucket_micros))) / F.lit(bucket_micros)).cast("long"),
     )
+    if collapse:
+        rows = rows.repartition("_k", "_b").distinct()
 
     totals = rows.groupBy("_k", "_b").agg(
         *[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(len(values))]

@@ -27,12 +27,14 @@ def _money_sum(col: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
 
 
-def user_rows(transfers: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """Distinct transfers of non-null users matching ``condition``."""
+def user_rows(
+    transfers: DataFrame, condition: Column, columns: list[str], collapse: bool = True
+) -> DataFrame:
+    """Transfers of non-null users matching ``condition``, distinct unless
+    ``collapse`` is off (the caller then removes copies itself)."""
     cols = ["tx_id", "user_id"] + [c for c in columns if c not in ("tx_id", "user_id")]
-    return collapse_replays(
-        transfers.filter(F.col("user_id").isNotNull() & condition).select(*cols)
-    )
+    rows = transfers.filter(F.col("user_id").isNotNull() & condition).select(*cols)
+    return collapse_replays(rows) if collapse else rows
 
 
 def amount_at_least(threshold: Decimal | Column) -> Column:
@@ -81,12 +83,14 @@ def busiest_days(daily: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- velocity
 
-def used_withdrawals(transfers: DataFrame) -> DataFrame:
-    """Distinct withdrawals with non-null user, time and amount, with a micro key ``t``."""
+def used_withdrawals(transfers: DataFrame, collapse: bool = True) -> DataFrame:
+    """Withdrawals with non-null user, time and amount, with a micro key ``t``;
+    distinct unless ``collapse`` is off."""
     return user_rows(
         transfers,
         is_withdrawal() & F.col("timestamp").isNotNull() & F.col("amount_usd").isNotNull(),
         ["amount_usd", "timestamp"],
+        collapse,
     ).withColumn("t", epoch_micros(F.col("timestamp")))
 
 
@@ -96,7 +100,8 @@ def trailing_outflow(transfers: DataFrame, window_hours: int = 24) -> DataFrame:
     Columns: tx_id, user_id, timestamp, t, amount_usd, window_usd, window_count.
     Withdrawals at exactly ``t`` all count, so equal-time rows share a value.
     """
-    w = used_withdrawals(transfers).withColumn("one", F.lit(1).cast("long"))
+    # Copies are removed inside the (user, minute) shuffle of the sums.
+    w = used_withdrawals(transfers, collapse=False).withColumn("one", F.lit(1).cast("long"))
     return interval_sums(
         w,
         None,
@@ -107,6 +112,7 @@ def trailing_outflow(transfers: DataFrame, window_hours: int = 24) -> DataFrame:
         lower=-hours_micros(window_hours),
         upper=F.lit(0).cast("long"),
         payload=["user_id", "timestamp", "t", "amount_usd"],
+        collapse=True,
     )
 
 
@@ -191,12 +197,15 @@ def deposit_outflow(
 
     Columns: tx_id, user_id, deposit_at, amount_usd, sent_usd.
     """
+    # Copies of deposits and withdrawals are removed inside the (user, minute)
+    # shuffle of the sums.
     deposits = user_rows(
         transfers,
         is_deposit() & F.col("timestamp").isNotNull() & amount_at_least(min_deposit),
         ["amount_usd", "timestamp"],
+        collapse=False,
     ).withColumn("t", epoch_micros(F.col("timestamp")))
-    withdrawals = used_withdrawals(transfers).select("user_id", "t", "amount_usd")
+    withdrawals = used_withdrawals(transfers, collapse=False).select("tx_id", "user_id", "t", "amount_usd")
     sums = interval_sums(
         withdrawals,
         deposits,
@@ -207,6 +216,8 @@ def deposit_outflow(
         lower=F.lit(0).cast("long"),
         upper=hours_micros(window_hours),
         payload=["user_id", "timestamp", "amount_usd"],
+        collapse=True,
+        data_id="tx_id",
     )
     return sums.select(
         "tx_id",
