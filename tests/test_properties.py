@@ -61,3 +61,16 @@ def test_large_threshold_reaches_the_scan(spark, small_dir):
     plan = _plan(jobs.large_transactions(spark, small_dir))
     assert "GreaterThanOrEqual(amount_usd,100000.00)" in plan
     assert "name:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_interval_sums_collapse_copies_without_a_shuffle_of_their_own(spark, small_dir):
+    import re
+
+    from ledgerwatch import jobs
+
+    for name in ("trailing_24h_outflow", "pass_through_candidates"):
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        # Copies are removed after the (user, minute) repartition, so no exchange hashes whole rows by tx_id.
+        assert keys and not any(k.startswith("tx_id") for k in keys), keys
+        assert "REPARTITION_BY_COL" in plan
