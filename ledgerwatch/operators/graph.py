@@ -1,13 +1,12 @@
-"""Connected components of the user-address fund-flow graph.
-
-Labels start as each user's own id and shrink to the smallest user id of the
-component.  One round sends labels from users to addresses and back (two
-aggregations with map-side partial minima, so an address paid by very many
-users never gathers its users in one task), then shortcuts every label to the
-label of the user it names (pointer jumping), which makes long chains
-converge in a logarithmic number of rounds.  Each round's labels are
-checkpointed to the session's checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current round.
+"""Connected components, and the clusters of the user-address fund-flow graph.
+
+Components are found with alternating star contractions: every node is linked
+to the smallest node it knows of, first through its parents' parents, then
+through its own parents, until only stars around the smallest nodes remain.
+The number of rounds grows with the logarithm of the longest chain.  Each
+round is a minimum per node and a join back, so the edges of a node linked to
+very many others are never gathered in one task, and is written to the shared
+work folder, so that plans stay short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -16,47 +15,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import measures as m
+from ledgerwatch.session import stored
 
 
-def user_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Component label (smallest user id) of every user in ``edges(user_id, to_address)``."""
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        addr = (
-            edges.join(labels, "user_id")
-            .groupBy("to_address")
-            .agg(F.min("label").alias("addr_label"))
-        )
-        pulled = (
-            edges.join(addr, "to_address")
-            .groupBy("user_id")
-            .agg(F.min("addr_label").alias("pulled"))
-        )
-        merged = labels.join(pulled, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("pulled", "label")).alias("label")
-        )
-        parent = merged.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = (
-            merged.join(parent, "label", "left")
-            .select("user_id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+def _smallest_parent(links: DataFrame) -> DataFrame:
+    return links.groupBy("child").agg(F.min("parent").alias("smallest"))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One round: link children to grandparents, then parents to their smallest sibling."""
+    up = _smallest_parent(links).withColumnRenamed("child", "parent")
+    raised = (
+        links.join(up, "parent", "left")
+        .select("child", F.coalesce("smallest", "parent").alias("parent"))
+        .distinct()
+    )
+    pairs = raised.join(_smallest_parent(raised), "child")
+    return (
+        pairs.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("child"), F.col("smallest").alias("parent")),
+                    F.struct(F.col("parent").alias("child"), F.col("smallest").alias("parent")),
+                )
+            ).alias("link")
         )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        .select("link.*")
+        .filter("child > parent")
+        .distinct()
+    )
+
+
+def _is_stars(links: DataFrame) -> bool:
+    """Whether every child has one parent, and no parent has a parent."""
+    both = links.select(F.col("child").alias("node"), F.lit(1).alias("up")).unionAll(
+        links.select(F.col("parent").alias("node"), F.lit(0).alias("up")).distinct()
+    )
+    return both.groupBy("node").count().filter("count > 1").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)``; a component is its smallest node.
+
+    Edges with a null end are ignored; an edge from a node to itself makes the
+    node a component of its own.
+    """
+    edges = stored(edges.select("a", "b").dropna().distinct(), "components")
+    links = edges.filter("a <> b").select(
+        F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")
+    )
+    while not _is_stars(links):
+        links = stored(_contract(links), "components")
+    nodes = edges.select(F.col("a").alias("node")).unionAll(edges.select("b")).distinct()
+    return nodes.join(links, nodes["node"] == links["child"], "left").select(
+        "node", F.coalesce("parent", "node").alias("component")
+    )
+
+
+def user_components(edges: DataFrame) -> DataFrame:
+    """Component label (smallest user id) of every user in ``edges(user_id, to_address)``."""
+    first = edges.groupBy("to_address").agg(F.min("user_id").alias("b"))
+    links = edges.join(first, "to_address").select(F.col("user_id").alias("a"), "b")
+    return connected_components(links).toDF("user_id", "label")
 
 
 def address_clusters(transfers: DataFrame) -> DataFrame:
     """Per user with an edge: cluster id and the user and address counts of its cluster."""
-    edges = m.address_edges(transfers).checkpoint()
-    labels = user_components(edges).withColumnRenamed("label", "cluster_id")
+    edges = stored(m.address_edges(transfers), "clusters")
+    labels = stored(user_components(edges).toDF("user_id", "cluster_id"), "clusters")
     n_users = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_users"))
     n_addresses = (
         edges.join(labels, "user_id")

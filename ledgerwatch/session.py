@@ -1,4 +1,4 @@
-"""Session settings and the shared work folder.
+"""The shared work folder of a session.
 
 Jobs that write intermediate tables or outputs without an explicit location
 put them under the folder the cluster names in ``spark.checkpoint.dir``; that
@@ -9,16 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings the jobs are tuned for; AQE coalesces small shuffles, splits skewed
-# join partitions and turns joins with small runtime sides into broadcasts.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,3 +27,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/ledgerwatch/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    The result has no lineage to recompute when executors are lost, and fresh
+    size statistics, which a checkpoint would carry over from its input.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

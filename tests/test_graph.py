@@ -1,8 +1,10 @@
 """Fund-flow clusters against a union-find over the same edges."""
 
+import random
 from collections import defaultdict
 
 from ledgerwatch import jobs
+from ledgerwatch.operators import graph
 from tests.helpers import duck_rows
 
 
@@ -44,18 +46,27 @@ def test_address_clusters_match_union_find(spark, odd_dir):
     assert got == expected
 
 
-def test_long_chain_converges(spark):
-    # A path u0 - a0 - u1 - a1 - ... of 40 users, ids in descending order.
-    rows = []
-    for i in range(40):
-        rows.append((f"U{99 - i:02d}", f"A{i}"))
-        rows.append((f"U{99 - i - 1:02d}", f"A{i}"))
-    from ledgerwatch.operators.graph import user_components
-
+def test_long_shuffled_chain_converges(spark, monkeypatch):
+    # A path of 5,000 users, each sharing one address with the next, in random order of ids.
+    order = list(range(5000))
+    random.Random(5).shuffle(order)
+    rows = [(f"U{u:04d}", f"A{i}") for i, u in enumerate(order)]
+    rows += [(f"U{u:04d}", f"A{i}") for i, u in enumerate(order[1:])]
+    rounds = []
+    contract = graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda links: rounds.append(1) or contract(links))
     edges = spark.createDataFrame(rows, "user_id string, to_address string")
-    labels = {r.user_id: r.label for r in user_components(edges).collect()}
-    assert set(labels.values()) == {"U59"}
-    assert len(labels) == 41
+    labels = {r.user_id: r.label for r in graph.user_components(edges).collect()}
+    assert set(labels.values()) == {"U0000"}
+    assert len(labels) == 5000
+    assert len(rounds) < 20
+
+
+def test_components_of_loops_and_nulls(spark):
+    edges = spark.createDataFrame([(5, 5), (3, 4), (4, 3), (None, 2), (9, 4)], "a long, b long")
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert got == {5: 5, 3: 3, 4: 3, 9: 3}
+    assert graph.connected_components(edges.filter("a > 99")).count() == 0
 
 
 def test_cluster_summary_totals(spark, small_dir):
