@@ -17,8 +17,9 @@ BINS = 128
 BITS = 8
 TRIES = 8
 _BIN_SHIFT = 64 - 7  # the top seven bits of a hash pick one of 128 bins
-#: Documents whose neighbours are found in one task, at most.
-NEIGHBOUR_IDS = 2000
+#: Rows in one range when looking for neighbours, until there are this many ranges.
+RANGE_ROWS = 2000
+RANGES = 100_000
 
 
 def fingerprints(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -71,18 +72,20 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
 
     ``key`` is a unique whole number.  Rows are dealt by ranges of keys.  The
     largest key of each range is also needed in the next range above, which
-    receives a copy of that row; only the ranges' largest keys are put in order.
+    receives a copy of that row.  The largest keys alone are put in order and
+    broadcast; there are about ``RANGES`` of them at most.
     """
     spread = rows.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("n")).first()
     if not spread["n"]:
         return rows.withColumn(name, value)
-    width = max(1, (spread["high"] - spread["low"] + 1) * NEIGHBOUR_IDS // spread["n"])
+    share = max(RANGE_ROWS / spread["n"], 1 / RANGES)
+    width = max(1, int((spread["high"] - spread["low"] + 1) * share))
     dealt = rows.withColumn("_range", F.floor((F.col(key) - spread["low"]) / width))
     tops = dealt.groupBy("_range").agg(F.max(key).alias(key))
     above = F.lead("_range").over(Window.orderBy("_range"))
     lowest = F.min("_range").over(Window.partitionBy())
     sent = tops.select(key, F.coalesce(above, lowest).alias("_above"))
-    copied = dealt.join(sent, key, "left")
+    copied = dealt.join(F.broadcast(sent), key, "left")
     to = F.array(
         F.struct(F.col("_range").alias("to"), F.lit(True).alias("own")),
         F.struct(F.col("_above").alias("to"), F.lit(False).alias("own")),
