@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SEGMENT_BYTES = 1 << 17
+ROWS_AT_ONCE = 500
 _BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 8, so that its powers differ in their low bits
 _SPACES = b" \t\n\x0b\x0c\r"
 
@@ -145,15 +146,17 @@ def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def per_batch(
-    function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adapt a function of one batch to ``mapInArrow``; empty batches are left out."""
+    """Adapt a function of some rows to ``mapInArrow``.
+
+    Batches are cut, as a few hundred texts and what is made of them fill less
+    memory than a whole batch; empty ones are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = function(batch)
-                if out is not None:
-                    yield out
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield function(batch.slice(start, ROWS_AT_ONCE))
 
     return run
