@@ -270,7 +270,7 @@ def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = scenarios.scenario_flags(_transfers(spark, data_dir), _settings(spark, data_dir))
     scores = scenarios.scenario_scores(flags)
     scores.write.mode("overwrite").partitionBy("scenario_id").parquet(out)
-    return spark.read.parquet(out).select("scenario_id", "user_id", "risk_score", "n_flags", "top_rule")
+    return spark.read.schema(scores.schema).parquet(out).select(*scores.columns)
 
 
 def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:

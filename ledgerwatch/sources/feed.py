@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.schema import MONEY, TRANSFER_COLUMNS
 
 # Accepted layouts, applied after trimming spaces.
-TX_ID_PATTERN = r"^[0-9]{1,18}$"
-USER_ID_PATTERN = r"^U[0-9]{10}$"
-AMOUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{1,6})?)$"
+TX_ID_PATTERN = r"^[0-9]{1,18}\z"
+USER_ID_PATTERN = r"^U[0-9]{10}\z"
+AMOUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?\z"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)\z"
 DIRECTIONS = ("withdrawal", "deposit")
 
 
@@ -27,7 +27,8 @@ def _trimmed(name: str) -> Column:
 def parsed_amount() -> Column:
     """The amount as decimal(18,2), or null when it is not a plain positive amount."""
     raw = _trimmed("amount_usd")
-    value = F.try_to_number(F.regexp_replace(raw, ",", ""), F.lit("9999999999999999.99"))
+    plain = F.regexp_replace(F.regexp_replace(raw, ",", ""), r"^0+(?=[0-9])", "")
+    value = F.try_to_number(plain, F.lit("9999999999999999.99"))
     ok = F.regexp_like(raw, F.lit(AMOUNT_PATTERN))
     return F.when(ok & (value > 0), value.cast(MONEY))
 
@@ -35,7 +36,7 @@ def parsed_amount() -> Column:
 def parsed_time() -> Column:
     """The timestamp as timestamp_ntz, or null unless it is a real calendar time."""
     raw = _trimmed("timestamp")
-    part = lambda i: F.regexp_extract(raw, TIME_PATTERN, i)
+    part = lambda i: F.regexp_extract(raw, TIME_PATTERN, i)
     made = F.try_make_timestamp_ntz(
         part(1).cast("int"),
         part(2).cast("int"),
