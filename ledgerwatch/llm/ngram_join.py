@@ -13,11 +13,11 @@ pieces, and every pair of pieces is joined in a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import membership, words
@@ -144,19 +144,36 @@ def _blocks(profiles: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("doc_id", "block")
 
 
-def _pieces(members: DataFrame) -> DataFrame:
-    """Cut blocks into pieces and repeat each document for every pair its piece is in."""
+def _pieces(members: DataFrame, percent: int) -> DataFrame:
+    """Cut blocks into pieces and repeat each document for every pair its piece is in.
+
+    Blocks that fit one task stay whole.  Others are first cut into levels of
+    set size, so that similar documents lie in the same or in adjoining levels.
+    """
     count = F.greatest(
         F.ceil(F.sum("n_shingles") / PIECE_SHINGLES), F.ceil(F.count("*") / PIECE_DOCS)
+    ).cast("int")
+    ratio = math.log(100 / percent) * 1.0001
+    level = F.when(F.col("tasks") > 1, F.floor(F.log("n_shingles") / ratio)).otherwise(0).cast("int")
+    levelled = members.join(members.groupBy("block").agg(count.alias("tasks")), "block").withColumn(
+        "level", level
+    )
+    pieces = levelled.groupBy("block", "level").agg(count.alias("pieces"))
+    number = lambda piece: F.col("level").cast("long") * (1 << 32) + piece
+    cut = levelled.join(pieces, ["block", "level"]).withColumn(
+        "piece", number(F.pmod(F.xxhash64("doc_id"), "pieces"))
+    )
+    others = pieces.select(
+        "block",
+        F.col("level").alias("other_level"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), number)).alias("other"),
     )
-    cut = members.join(members.groupBy("block").agg(count.cast("int").alias("pieces")), "block")
-    piece = F.pmod(F.xxhash64("doc_id"), "pieces").cast("int")
     return (
-        cut.withColumn("piece", piece)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        cut.join(others, "block")
+        .filter(F.abs(F.col("level") - F.col("other_level")) <= 1)
         .withColumn("i", F.least("piece", "other"))
         .withColumn("j", F.greatest("piece", "other"))
-        .drop("pieces", "other")
+        .select("block", "doc_id", "copies", "piece", "i", "j")
     )
 
 
@@ -184,7 +201,7 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     sets = texts.mapInArrow(_sets_of(n, wanted), "doc_id long, shingles binary")
     several = classes.withColumnRenamed("class", "doc_id")
     links = stored(
-        _pieces(several.select("doc_id", "block", "n_shingles", "copies"))
+        _pieces(several.select("doc_id", "block", "n_shingles", "copies"), percent)
         .join(sets, "doc_id")
         .groupBy("block", "i", "j")
         .applyInArrow(_join_block(percent), "doc_id long, linked long, links long"),
