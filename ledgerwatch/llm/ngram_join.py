@@ -1,14 +1,15 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-The join is exact.  Documents meet in blocks, and each block is joined with
-signature trees.
+The join is exact.  Documents with equal sets are joined as one.  A document
+with too many n-grams that no other one holds is similar to none; a share of all
+n-grams, picked by hash, is counted to find most such documents.  The others meet
+in blocks, and each block is joined with signature trees.
 
 Blocks: the n-grams of a document are dealt by hash into more parts than two
 similar sets can differ in, so any two similar documents agree in at least one
 part.  Agreeing parts link documents, and the connected documents form a block;
-unrelated documents hardly ever agree in a whole part.  Documents with equal
-sets count as one in their block.  Blocks too large for one task are cut into
-pieces, and every pair of pieces is joined in a task of its own.
+unrelated documents hardly ever agree in a whole part.  Blocks too large for one
+task are cut into pieces, and every pair of pieces is joined in a task of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from ledgerwatch.session import stored
 
 PIECE_SHINGLES = 1_000_000
 PIECE_DOCS = 2048
+#: Share of n-grams that are counted, as a multiple of the share in which similar sets may differ.
+COUNTED = 1.75
 _BAND = 1.5  # ratio of the largest to the smallest set size that share one number of parts
 
 
@@ -70,54 +73,88 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _profiles(n: int, percent: int):
-    """Size, digest and part keys of every document's set."""
+def _profiles(n: int):
+    """Size and digest of every document's set."""
 
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, first, second, keys = [], [], [], []
+        sizes, first, second = [], [], []
         for hashes, _, _ in words.scan_all(batch["text"], lower=True):
             shingles = words.shingle_set(hashes, n)
             sizes.append(len(shingles))
             first.append(words.mix(shingles).sum(dtype=np.uint64))
             second.append(words.mix(~shingles).sum(dtype=np.uint64))
-            keys.append(part_keys(shingles, percent))
-        offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "digest1": pa.array(np.array(first, np.uint64).view(np.int64)),
                 "digest2": pa.array(np.array(second, np.uint64).view(np.int64)),
-                "keys": pa.ListArray.from_arrays(offsets, np.concatenate(keys).view(np.int64)),
             }
         )
 
     return words.per_batch(profile)
 
 
-def _sets_of(n: int, wanted: np.ndarray):
-    """The sets of documents that the filter ``wanted`` lets through."""
+def _sets_of(n: int, wanted: np.ndarray, share: float = 1.0):
+    """The sets of documents that the filter ``wanted`` lets through, or the lowest ``share`` of hashes."""
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         batch = batch.filter(pa.array(membership.may_hold(wanted, batch["doc_id"].to_numpy())))
         found = [
-            words.shingle_set(hashes, n).tobytes()
-            for hashes, _, _ in words.scan_all(batch["text"], lower=True)
+            words.shingle_set(hashes, n) for hashes, _, _ in words.scan_all(batch["text"], lower=True)
         ]
-        return pa.record_batch(
-            {"doc_id": batch["doc_id"], "shingles": pa.array(found, pa.binary())}
-        )
+        if share < 1:
+            end = np.uint64(int(share * 2**64))
+            found = [s[: np.searchsorted(s, end)] for s in found]
+        return pa.record_batch({"doc_id": batch["doc_id"], "shingles": _lists(found)})
 
     return words.per_batch(sets)
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(
+        offsets, np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
+    )
+
+
+def _keys_of(percent: int):
+    """Part keys of every set."""
+
+    def keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [part_keys(s.values.to_numpy().view(np.uint64), percent) for s in batch["shingles"]]
+        return pa.record_batch({"doc_id": batch["doc_id"], "keys": _lists(found)})
+
+    return words.per_batch(keys)
+
+
+def _candidates(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """``classes`` without most of those that are similar to no other.
+
+    A set has at least ``percent`` / 100 of its n-grams in common with a similar one.
+    """
+    share = min(1.0, COUNTED * (100 - percent) / 100)
+    some = _sets_of(n, membership.build(classes.select("doc_id")), share)
+    single = (
+        texts.mapInArrow(some, "doc_id long, shingles array<long>")
+        .select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .filter("doc_id = last")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("single"))
+    )
+    alone = 100 * F.coalesce("single", F.lit(0)) > (100 - percent) * F.col("n_shingles")
+    return classes.join(single, "doc_id", "left").filter(~alone).drop("single")
+
+
 def _join_block(percent: int):
     """Links of one pair of pieces: per document its number of links and a linked document."""
 
     def join(table: pa.Table) -> pa.Table:
         ids, piece = table["doc_id"].to_numpy(), table["piece"].to_numpy()
         copies = table["copies"].to_numpy()
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+        sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
         own, other = (np.flatnonzero(piece == table[k][0].as_py()) for k in ("i", "j"))
         links = np.zeros((len(ids), len(ids)), dtype=bool)
         if len(own) and len(other):
@@ -131,9 +168,12 @@ def _join_block(percent: int):
     return join
 
 
-def _blocks(profiles: DataFrame) -> DataFrame:
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, block)`` for documents that agree with another one in a part."""
-    keys = profiles.select("doc_id", F.explode("keys").alias("key"))
+    keys = sets.select("doc_id", "shingles").mapInArrow(
+        _keys_of(percent), "doc_id long, keys array<long>"
+    )
+    keys = keys.select("doc_id", F.explode("keys").alias("key"))
     shared = (
         keys.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -189,35 +229,46 @@ def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
     texts have an empty set and link with nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    schema = "doc_id long, n_shingles long, digest1 long, digest2 long, keys array<long>"
-    profiles = stored(texts.mapInArrow(_profiles(n, percent), schema), "ngram_join")
-    equal = ["block", "n_shingles", "digest1", "digest2"]
-    members = stored(profiles.drop("keys").join(_blocks(profiles), "doc_id"), "ngram_join")
+    schema = "doc_id long, n_shingles long, digest1 long, digest2 long"
+    profiles = stored(texts.mapInArrow(_profiles(n), schema), "ngram_join")
+    equal = ["n_shingles", "digest1", "digest2"]
     classes = stored(
-        members.groupBy(*equal).agg(F.min("doc_id").alias("class"), F.count("*").alias("copies")),
+        profiles.filter("n_shingles > 0")
+        .groupBy(*equal)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "ngram_join",
     )
-    wanted = membership.build(classes.select("class"))
-    sets = texts.mapInArrow(_sets_of(n, wanted), "doc_id long, shingles binary")
-    several = classes.withColumnRenamed("class", "doc_id")
+    candidates = stored(
+        _candidates(texts, classes.select("doc_id", "n_shingles", "copies"), n, percent), "ngram_join"
+    )
+    wanted = membership.build(candidates.select("doc_id"))
+    sets = stored(
+        texts.mapInArrow(_sets_of(n, wanted), "doc_id long, shingles array<long>").join(
+            candidates, "doc_id"
+        ),
+        "ngram_join",
+    )
+    members = stored(candidates.join(_blocks(sets, percent), "doc_id"), "ngram_join")
     links = stored(
-        _pieces(several.select("doc_id", "block", "n_shingles", "copies"), percent)
-        .join(sets, "doc_id")
+        _pieces(members, percent)
+        .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("block", "i", "j")
         .applyInArrow(_join_block(percent), "doc_id long, linked long, links long"),
         "ngram_join",
     )
-    edges = links.select(F.col("doc_id").alias("a"), F.col("linked").alias("b"))
-    components = connected_components(edges)
+    components = connected_components(links.select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
+    # These count the document itself, once.
     degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     found = (
-        members.join(classes, equal)
-        .join(components.withColumnRenamed("node", "class"), "class")
-        .join(degrees.withColumnRenamed("doc_id", "class"), "class")
-        .select("doc_id", "component", (F.col("links") - 1).alias("links"))
-        .dropDuplicates(["doc_id"])
+        classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(degrees, "doc_id", "left")
+        .select(
+            *equal,
+            F.coalesce("component", "doc_id").alias("component"),
+            (F.coalesce("links", "copies") - 1).alias("links"),
+        )
     )
-    return profiles.join(found, "doc_id", "left").select(
+    return profiles.join(found, equal, "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
