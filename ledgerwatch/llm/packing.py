@@ -15,7 +15,6 @@ import functools
 import struct
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +26,8 @@ from ledgerwatch.llm import words
 from ledgerwatch.llm.numbering import number_rows
 from ledgerwatch.session import stored
 
-CACHED_WORDS = 600_000
-CACHED_STEMS = 400_000
+CACHED_WORDS = 200_000
+CACHED_STEMS = 100_000
 _PUNCTUATION = ".,;:!?"
 
 
@@ -87,27 +86,28 @@ def word_tokenizer(path: str) -> WordTokenizer:
 def _cut(path: str, capacity: int, last: int, with_ids: bool):
     end = struct.pack("<I", last)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokenizer = word_tokenizer(path)
-        for batch in batches:
-            docs, pieces, found = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = tokenizer.ids((text.as_py() or "").encode()) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    docs.append(doc_id)
-                    pieces.append(piece)
-                    found.append(ids[start : start + 4 * capacity])
-            columns = {
-                "doc_id": pa.array(docs, pa.int64()),
-                "piece": pa.array(pieces, pa.int32()),
-                "length": pa.array([len(x) // 4 for x in found], pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(x) for x in found], pa.int64()),
-            }
-            if with_ids:
-                columns["ids"] = pa.array([np.frombuffer(x, "<i4") for x in found], pa.list_(pa.int32()))
-            yield pa.record_batch(columns)
-
-    return cut
+        docs, pieces, found = [], [], []
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            ids = tokenizer.ids((text.as_py() or "").encode()) + end
+            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                docs.append(doc_id)
+                pieces.append(piece)
+                found.append(ids[start : start + 4 * capacity])
+        lengths = np.array([len(x) // 4 for x in found], dtype=np.int64)
+        columns = {
+            "doc_id": pa.array(docs, pa.int64()),
+            "piece": pa.array(pieces, pa.int32()),
+            "length": pa.array(lengths),
+            "ids_crc32": pa.array([zlib.crc32(x) for x in found], pa.int64()),
+        }
+        if with_ids:
+            offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            columns["ids"] = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+        return pa.record_batch(columns)
+
+    return words.per_batch(cut)
 
 
 def token_pieces(
