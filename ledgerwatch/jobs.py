@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -313,7 +314,10 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the runs of 2026-06-14, 2026-06-15 and the full ledger into an alert store."""
+    """Merges the runs of 2026-06-14, 2026-06-15 and the full ledger into an alert store.
+
+    Each folder of tables has a store of its own, which later calls go on with.
+    """
     from ledgerwatch.plans import alert_store
 
     t = _transfers(spark, data_dir)
@@ -321,4 +325,5 @@ def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = [(cut, history.flags_as_of(t, cut)) for cut in (PREVIOUS_CUTOFF, AS_OF_CUTOFF)]
     if latest is not None:
         runs.append((latest, rules.all_flags(t)))
-    return alert_store.upsert_runs(spark, runs, _output_dir(spark, "alert_store_upsert"))
+    store = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return alert_store.upsert_runs(spark, runs, f"{_output_dir(spark, 'alert_store_upsert')}/{store}")

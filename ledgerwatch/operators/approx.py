@@ -1,7 +1,8 @@
 """Bounded-error estimates for very large ledgers.
 
-HyperLogLog++ sketches are merged map-side, so a heavily paid address or the
-whole ledger never needs its distinct set in one place.
+HyperLogLog sketches are merged map-side, so a heavily paid address or the
+whole ledger never needs its distinct set in one place.  Sketches per address
+start small and grow with their users, as most addresses have very few.
 """
 
 from __future__ import annotations
@@ -19,22 +20,25 @@ def _paying_rows(transfers: DataFrame) -> DataFrame:
     )
 
 
-def approx_address_user_counts(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct paying users per address (replays cannot change a sketch)."""
+def approx_address_user_counts(transfers: DataFrame, lg_size: int = 13) -> DataFrame:
+    """Estimated distinct paying users per address (replays cannot change a sketch).
+
+    Sketches have up to 2 ** ``lg_size`` registers; 13 gives an error of about 1%.
+    """
     return _paying_rows(transfers).groupBy("to_address").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_size))).alias("n_users_est")
     )
 
 
 def approx_shared_addresses(
-    transfers: DataFrame, min_users: int = 5, rsd: float = 0.01
+    transfers: DataFrame, min_users: int = 5, lg_size: int = 13
 ) -> DataFrame:
     """Users of addresses whose estimated distinct-user count reaches ``min_users``.
 
     The user set of each included address is exact: the estimate only picks
     the addresses, and the distinct (address, user) edges are joined back.
     """
-    est = approx_address_user_counts(transfers, rsd).filter(F.col("n_users_est") >= min_users)
+    est = approx_address_user_counts(transfers, lg_size).filter(F.col("n_users_est") >= min_users)
     edges = _paying_rows(transfers).select("to_address", "user_id").distinct()
     return edges.join(est, "to_address").select("user_id", "to_address", "n_users_est")
 

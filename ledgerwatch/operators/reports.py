@@ -12,26 +12,16 @@ from ledgerwatch.operators.scoring import severity_weight
 def monitoring_kpis(transfers: DataFrame, flags: DataFrame) -> DataFrame:
     """Transfers analysed, users, alerts raised and users flagged (exact counts).
 
-    Both inputs are tagged and aggregated in one pass, so no join is needed.
+    Each input is aggregated to one row on its own, and the two rows are put together.
     """
-    ledger = transfers.select(
-        F.col("tx_id"),
-        F.col("user_id").alias("ledger_user"),
-        F.lit(None).cast("string").alias("flag_user"),
-        F.lit(0).alias("is_alert"),
+    ledger = transfers.agg(
+        F.count_distinct("tx_id").alias("n_transactions"), F.count_distinct("user_id").alias("n_users")
     )
-    alerts = flags.select(
-        F.lit(None).cast("long").alias("tx_id"),
-        F.lit(None).cast("string").alias("ledger_user"),
-        F.col("user_id").alias("flag_user"),
-        F.lit(1).alias("is_alert"),
-    )
-    return ledger.unionByName(alerts).agg(
-        F.count_distinct("tx_id").alias("n_transactions"),
-        F.count_distinct("ledger_user").alias("n_users"),
-        F.sum("is_alert").cast("long").alias("n_alerts"),
-        F.count_distinct("flag_user").alias("n_users_flagged"),
+    alerts = flags.agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.count_distinct("user_id").alias("n_users_flagged")
     )
+    names = [*ledger.columns, *alerts.columns]
+    return ledger.unionByName(alerts, allowMissingColumns=True).agg(*(F.max(n).alias(n) for n in names))
 
 
 def rule_label(rule):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +47,36 @@ def merge_alerts(store: DataFrame, alerts: DataFrame, run_at: dt.datetime) -> Da
     )
 
 
+def latest_store(spark: SparkSession, store_dir: str) -> tuple[int, DataFrame]:
+    """Number and rows of the newest version in ``store_dir``; 0 and none where there is no store yet."""
+    try:
+        versions = spark.read.schema(f"{STORE_SCHEMA}, v int").parquet(store_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # an unreadable store must not look like a new one
+            raise
+        return 0, empty_store(spark)
+    latest = versions.agg(F.max("v")).first()[0] or 0
+    return latest, versions.filter(F.col("v") == latest).drop("v")
+
+
 def upsert_runs(
     spark: SparkSession,
     runs: list[tuple[dt.datetime, DataFrame]],
     store_dir: str,
 ) -> DataFrame:
-    """Merge successive runs into versions ``store_dir/v=0001`` ...; return the last."""
-    store = empty_store(spark)
-    for i, (run_at, alerts) in enumerate(runs, start=1):
-        path = f"{store_dir}/v={i:04d}"
-        merge_alerts(store, alerts, run_at).write.mode("overwrite").parquet(path)
+    """Merge successive runs into the store in ``store_dir``, each as a new version; return the last.
+
+    Runs that are not newer than the last run in the store are left out, so
+    repeating a call changes nothing.
+    """
+    version, store = latest_store(spark, store_dir)
+    known = store.agg(F.max("last_seen")).first()[0]
+    for run_at, alerts in runs:
+        if known is not None and run_at <= known:
+            continue
+        version += 1
+        path = f"{store_dir}/v={version}"
+        # Appending keeps a version without alerts, which reads as if it were not there.
+        merge_alerts(store, alerts, run_at).write.mode("append").parquet(path)
         store = spark.read.schema(STORE_SCHEMA).parquet(path)
     return store

@@ -43,3 +43,14 @@ def test_alert_store_first_and_last_seen(spark, tmp_path):
     assert (store["C"].first_seen, store["C"].n_copies) == (t2, 2)
     again = upsert_runs(spark, [(t1, r1), (t2, r2)], str(tmp_path / "again"))
     assert again.filter(F.col("active")).count() == 2
+
+
+def test_alert_store_survives_between_calls(spark, tmp_path):
+    cols = "user_id string, rule string, severity string, detail string, evidence string"
+    alerts = spark.createDataFrame([("A", "R", "HIGH", "d", "e")], cols)
+    t1, t2 = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 2)
+    store = str(tmp_path / "store")
+    upsert_runs(spark, [(t1, alerts)], store)
+    for _ in range(2):  # repeating a run changes nothing
+        (row,) = upsert_runs(spark, [(t2, alerts)], store).collect()
+        assert (row.first_seen, row.last_seen, row.n_copies) == (t1, t2, 1)
