@@ -5,7 +5,7 @@ models, one of random strings and one of ordinary words and identifiers: a
 string is a secret if the first explains it better by a margin per character.
 The models count which character follows which.  Their samples are labelled by
 the corpus itself: the values that the patterns find are random strings, and all
-other text is ordinary.
+other text is ordinary, also where its words are joined to identifiers.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ _ASSIGN = re.compile(
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings that the models judge, if they hold both letters and digits.
+#: Strings that the models judge.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: How much better the model of random strings must be, in nats per character.
 MARGIN = 0.5
 
 _ALPHABET = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 CLASSES = len(_ALPHABET) + 1  # 0 stands for any other byte
+_DIGITS, _LOWER, _UPPER, _JOINTS = slice(1, 11), slice(11, 37), slice(37, 63), slice(63, CLASSES)
+#: Weight of words in identifiers beside those in running text.
+IDENTIFIERS = 0.05
 _CLASS = np.zeros(256, dtype=np.int64)
 _CLASS[list(_ALPHABET)] = np.arange(1, CLASSES)
 
@@ -83,21 +85,46 @@ def train(docs: DataFrame) -> np.ndarray:
     for r in rows.groupBy("sample", "pair").agg(F.sum("n").alias("n")).collect():
         counts[r["sample"], r["pair"]] = r["n"]
     counts[1] -= counts[0]
-    smoothed = counts.reshape(2, CLASSES, CLASSES) + 1
-    random, ordinary = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
-    return (random - ordinary).ravel()
+    return log_ratios(*counts.reshape(2, CLASSES, CLASSES))
+
+
+def as_identifiers(counts: np.ndarray) -> np.ndarray:
+    """Transitions to expect where the words of a text stand in identifiers, paths and rules.
+
+    Words are then written in capitals, or joined by a sign or a capital, and a
+    rule repeats one sign.  Few texts of a corpus may show that.
+    """
+    out = np.zeros(counts.shape)
+    inner, last, first = counts[_LOWER, _LOWER], counts[_LOWER, 0], counts[0, _LOWER] + counts[0, _UPPER]
+    for letters in (_LOWER, _UPPER):
+        out[letters, letters] += inner
+        out[letters, _JOINTS] += last[:, None]
+        out[_JOINTS, letters] += first
+    out[_LOWER, _UPPER] += np.outer(last, first) / max(first.sum(), 1)
+    out[_DIGITS, _JOINTS] += counts[_DIGITS, 0][:, None]
+    numbers = counts[0, _DIGITS]  # joined as often as words are, as in dates
+    out[_JOINTS, _DIGITS] += numbers * (first.sum() / max(numbers.sum(), 1))
+    out[_JOINTS, _JOINTS] += np.eye(CLASSES - _JOINTS.start) * first.sum()
+    return out
+
+
+def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of random to ordinary for each transition, from the counts of both."""
+    ordinary = ordinary + IDENTIFIERS * as_identifiers(ordinary)
+    logs = [np.log((c + 1) / (c + 1).sum(axis=1, keepdims=True)) for c in (random, ordinary)]
+    return (logs[0] - logs[1]).ravel()
 
 
 def all_secrets(text: str, ratios: np.ndarray) -> list[Span]:
     """Known secrets, and other strings that look random, by start, then kind."""
     found = known_secrets(text)
-    added = []
-    for m in _CANDIDATE.finditer(text):
-        if _DIGIT.search(m[0]) and _LETTER.search(m[0]):
-            if any(start < m.end() and m.start() < end for start, _, end in found):
-                continue
+    added, at = [], 0
+    for start, _, end in [*found, (len(text), 0, len(text))]:
+        # What is left of a string beside a known secret is judged by itself.
+        for m in _CANDIDATE.finditer(text, at, max(at, start)):
             if ratios @ transitions(m[0].encode()) > MARGIN * (len(m[0]) - 1):
                 added.append((m.start(), 3, m.end()))
+        at = max(at, end)
     return sorted(found + added) if added else found
 
 
