@@ -1,6 +1,6 @@
 """URL filter: explicit rules first, then a character language model.
 
-Rules name a host and the start of a path.  URLs that a rule judges are the
+Rules name a host and the start of a path; the models see the whole URL.  URLs that a rule judges are the
 samples of two variable-order Markov models, one of accepted and one of
 blocked URLs.  A character's probability after the three characters before it is
 smoothed with shorter contexts where the long one is rare.  Other URLs
@@ -49,8 +49,8 @@ def with_rules(urls: DataFrame, rules=RULES) -> DataFrame:
 
 
 def _runs(urls: DataFrame) -> DataFrame:
-    """Every four-character run of host and path, started before the first character."""
-    text = F.concat(F.lit("^" * (ORDER - 1)), "host", "path", F.lit("$"))
+    """Every four-character run of ``url``, started before the first character."""
+    text = F.concat(F.lit("^" * (ORDER - 1)), "url", F.lit("$"))
     at = F.sequence(F.lit(1), F.char_length(text) - (ORDER - 1))
     return urls.withColumn("run", F.explode(F.transform(at, lambda i: F.substr(text, i, F.lit(ORDER)))))
 
@@ -92,18 +92,17 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     of both kinds every score is near zero and URLs without a rule are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    judged = with_rules(pages.select("page_id", host.alias("host"), path.alias("path")), rules)
-    urls = stored(
-        judged.groupBy("host", "path", "rule", "rule_verdict").agg(F.count("*").alias("pages")), "urls"
-    )
-    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0
+    url = F.coalesce("url", F.lit("")).alias("url")
+    judged = with_rules(pages.select("page_id", url, host.alias("host"), path.alias("path")), rules)
+    urls = stored(judged.groupBy("url", "rule_verdict").agg(F.count("*").alias("pages")), "urls")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
     sample = lambda kind: F.sum(F.when(~held_out & (F.col("rule_verdict") == kind), F.col("pages")).otherwise(0))
     runs = _runs(urls)
     counts = runs.groupBy("run").agg(sample("allow").alias("allow"), sample("block").alias("block"))
     scores = stored(run_scores(stored(counts, "urls")), "urls")
     scored = stored(
         runs.join(scores, "run")
-        .groupBy("host", "path", "rule_verdict")
+        .groupBy("url", "rule_verdict")
         .agg(F.avg("score").alias("score")),
         "urls",
     )
@@ -120,6 +119,6 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     else:
         margin = -1.0
     by_model = F.when(F.col("score") < margin, "block").otherwise("allow")
-    return judged.join(scored.drop("rule_verdict"), ["host", "path"]).select(
+    return judged.join(scored.drop("rule_verdict"), "url").select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", by_model).alias("verdict"), "score"
     )
