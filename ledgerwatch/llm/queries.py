@@ -11,13 +11,16 @@ from ledgerwatch.llm import (
     decontamination,
     fingerprints,
     licences,
+    mixing,
     ngram_join,
     packing,
+    phrases,
     repeats,
     secrets,
     sharding,
     toxicity,
     url_filter,
+    whitening,
 )
 
 SEQUENCE_TOKENS = 4096
@@ -156,3 +159,26 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the address of every page."""
     return url_filter.judge_urls(read(spark, data_dir, "pages"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources of all documents by weight; report how many words each document gives."""
+    sizes = read(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+    )
+    documents, mix = mixing.mix(sizes, weights=(3, 1, 2), share=1.5, most=2)
+    taken = mix.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the phrases of two and three words that belong together in each language."""
+    return phrases.collocations(read(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project all embeddings on their 16 leading components, each with variance 1."""
+    found = whitening.whitened(read(spark, data_dir, "embeddings"), components=16)
+    return found.withColumnRenamed("vector_id", "vec_id")
