@@ -5,11 +5,12 @@ with too many n-grams that no other one holds is similar to none; a share of all
 n-grams, picked by hash, is counted to find most such documents.  The others meet
 in blocks, and each block is joined with signature trees.
 
-Blocks: the n-grams of a document are dealt by hash into more parts than two
-similar sets can differ in, so any two similar documents agree in at least one
-part.  Agreeing parts link documents, and the connected documents form a block;
-unrelated documents hardly ever agree in a whole part.  Blocks too large for one
-task are cut into pieces, and every pair of pieces is joined in a task of its own.
+Blocks: the n-grams of a document are ordered by how many documents hold them.
+Two similar sets always share one of their rarest n-grams, so many that the rest
+alone would not make them similar.  Sharing one of these links documents, and the
+connected documents form a block; unrelated documents hardly ever share n-grams
+that are rare in both.  Blocks too large for one task are cut into pieces, and
+every pair of pieces is joined in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm import membership, words
@@ -30,47 +31,6 @@ PIECE_SHINGLES = 1_000_000
 PIECE_DOCS = 2048
 #: Share of n-grams that are counted, as a multiple of the share in which similar sets may differ.
 COUNTED = 1.75
-_BAND = 1.5  # ratio of the largest to the smallest set size that share one number of parts
-
-
-def _band_edges(size: int) -> tuple[int, int, int]:
-    """Number of the band that holds set size ``size``, its first size and the next band's."""
-    band, low = 0, 1
-    while True:
-        high = max(low + 1, int(low * _BAND))
-        if size < high:
-            return band, low, high
-        band, low = band + 1, high
-
-
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which similar sets share at least one.
-
-    With sizes below ``high`` for the smaller set, similar sets differ in at
-    most ``(high - 1) * (100 - percent) / percent`` shingles, each of which
-    upsets one part.  Two parts more than that leave at least two equal parts:
-    one that is not empty, or a pair of empty ones, which has a key of its own.
-    """
-    size, keys = len(shingles), []
-    if not size:
-        return np.empty(0, np.uint64)
-    band, low, high = _band_edges(size)
-    bands = [(band, high)]
-    if band and percent * size <= 100 * (low - 1):  # a smaller partner may be one band below
-        bands.append((band - 1, low))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(words.mix(shingles), dtype=np.uint64)))
-    for band, high in bands:
-        parts = (high - 1) * (100 - percent) // percent + 2
-        edges = np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)
-        at = np.searchsorted(shingles, edges.astype(np.uint64))
-        at = np.concatenate(([0], at, [size]))
-        number = np.arange(parts, dtype=np.uint64) + np.uint64((band + 1) << 32)
-        full = at[1:] > at[:-1]
-        keys.append(words.mix((sums[at[1:]] - sums[at[:-1]]) ^ words.mix(number))[full])
-        empty = number[~full]
-        i, j = np.triu_indices(len(empty), 1)
-        keys.append(words.mix(words.mix(empty[i]) + empty[j]))
-    return np.concatenate(keys)
 
 
 def _profiles(n: int):
@@ -118,16 +78,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     )
 
 
-def _keys_of(percent: int):
-    """Part keys of every set."""
-
-    def keys(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [part_keys(s.values.to_numpy().view(np.uint64), percent) for s in batch["shingles"]]
-        return pa.record_batch({"doc_id": batch["doc_id"], "keys": _lists(found)})
-
-    return words.per_batch(keys)
-
-
 def _candidates(texts: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """``classes`` without most of those that are similar to no other.
 
@@ -168,12 +118,29 @@ def _join_block(percent: int):
     return join
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, block)`` for documents that agree with another one in a part."""
-    keys = sets.select("doc_id", "shingles").mapInArrow(
-        _keys_of(percent), "doc_id long, keys array<long>"
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, key)``: the rarest n-grams of each set, of which similar sets share at least one.
+
+    ``sets`` has ``doc_id, n_shingles, shingles``.  Similar sets have ``least`` n-grams
+    in common, so one of them is among the first ``n_shingles - least + 1`` of each
+    set in any common order.  N-grams of one document alone come first and are left out.
+    """
+    each = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("key"))
+    held = each.groupBy("key").agg(F.count("*").alias("docs")).filter("docs > 1")
+    own = Window.partitionBy("doc_id")
+    least = F.ceil(F.col("n_shingles") * percent / 100)
+    return (
+        each.join(held, "key")
+        .withColumn("place", F.row_number().over(own.orderBy("docs", "key")))
+        .withColumn("shared", F.count("*").over(own))
+        .filter(F.col("place") <= F.col("shared") - least + 1)
+        .select("doc_id", "key")
     )
-    keys = keys.select("doc_id", F.explode("keys").alias("key"))
+
+
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, block)`` for documents that share one of their rarest n-grams with another."""
+    keys = stored(rarest_shingles(sets, percent), "ngram_join")
     shared = (
         keys.groupBy("key")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -220,9 +187,8 @@ def _pieces(members: DataFrame, percent: int) -> DataFrame:
 def ngram_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every document.
 
-    ``docs`` needs a unique ``doc_id`` and a ``text``; rows without id are left out and
-    ``percent`` is 75 or more.  Words are runs of other
-    than ASCII white space, with A-Z lower-cased.  A document's set holds its
+    ``docs`` needs a unique ``doc_id`` and a ``text``; rows without id are left out.
+    Words are runs of other than ASCII white space, with A-Z lower-cased.  A document's set holds its
     distinct runs of ``n`` words, or its whole sequence if it is shorter.  Two
     documents link when their Jaccard similarity is at least ``percent`` / 100;
     a component is named by its smallest ``doc_id``.  Null, empty and blank
