@@ -13,6 +13,7 @@ size; all documents are scored in the tasks that read them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,8 @@ SAMPLE_DOCS = 10_000
 #: Word beginnings that one model weighs, those that depend most on its label.
 FEATURES = 500
 LEAST_DOCS = 5  # labelled documents that must hold a beginning
-LEAST_SURPRISE = 5.0  # standard deviations from an even spread over the label's values
+#: Standard deviations from an even spread over the label's values, for words and for decisions.
+LEAST_SURPRISE = 5.0
 PREFIX_BYTES = (3, 4, 5, 6)
 FOLDS = 4
 RIDGE = 1.0
@@ -125,12 +127,18 @@ class ToxicityChain:
 
 
 def best_threshold(p: np.ndarray, y: np.ndarray) -> float:
-    """The probability above which decisions have the best F1, halfway to the next lower one."""
+    """The probability above which decisions have the best F1, halfway to the next lower one.
+
+    Infinite unless the rows above it hold far more positives than chance would put there.
+    """
     order = np.argsort(-p, kind="stable")
     right = np.cumsum(y[order])
     f1 = 2 * right / (np.arange(1, len(y) + 1) + y.sum())
     f1[:-1][p[order][1:] == p[order][:-1]] = 0  # equal scores can't be parted
     last = int(np.argmax(f1))
+    chosen, share = last + 1, y.mean()
+    if right[last] - chosen * share < LEAST_SURPRISE * np.sqrt(chosen * share * (1 - share)):
+        return math.inf
     below = p[order][last + 1] if last + 1 < len(p) else 0.0
     return float(p[order][last] + below) / 2
 
@@ -201,7 +209,8 @@ def toxic_documents(
     """``(doc_id, p_<label>...)`` of the documents that the last label of the chain applies to.
 
     Null and empty texts have no words and are judged by the models' constants.
-    Without usable labels, no document is toxic.
+    Without usable labels, or if the models tell labelled documents apart no
+    better than chance, no document is toxic.
     """
     fitted = fit_chain(docs, labels, chain)
     if fitted is None:
