@@ -151,5 +151,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark passage of ``SPAN`` words or more.
+
+    Shorter passages, such as the answer "yes", are everyday words and remove nothing.
+    """
+    telling = contaminated(docs, benchmark).filter(F.col("end_word") - F.col("start_word") >= SPAN)
+    return docs.join(telling.select("doc_id").distinct(), "doc_id", "left_anti")
