@@ -5,13 +5,24 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch import schema
-from ledgerwatch.operators import approx, evidence, graph, measures, profiles, quality, reports, rules, scoring
-from ledgerwatch.plans import history, monitoring, scenarios, snapshots
+from ledgerwatch.operators import (
+    approx,
+    calibration,
+    evidence,
+    exposure,
+    graph,
+    measures,
+    profiles,
+    quality,
+    reports,
+    rules,
+    scoring,
+)
+from ledgerwatch.plans import cases, feed_run, history, monitoring, scenarios, snapshots, weekly
 from ledgerwatch.session import checkpoint_dir
 from ledgerwatch.streaming import monitor
 from ledgerwatch.sources import feed, ledger
@@ -276,8 +287,10 @@ def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitors the ledger in weekly arrival windows, re-screening only the users and
-    addresses each window touches; returns the alerts after the last window."""
-    state = f"{checkpoint_dir(spark)}/ledgerwatch/incremental_monitoring/{_run_id()}"
+    addresses each window touches; returns the alerts after the last window.
+
+    Each folder of tables has a state of its own, which later calls go on with."""
+    state = f"{_output_dir(spark, 'incremental_monitoring')}/{_folder_key(data_dir)}"
     out = monitor.incremental_alerts(
         spark,
         _transfers(spark, data_dir),
@@ -288,8 +301,8 @@ def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.ALERTS).parquet(out["alerts"])
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex
+def _folder_key(data_dir: str) -> str:
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def alert_evidence_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,5 +338,43 @@ def alert_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = [(cut, history.flags_as_of(t, cut)) for cut in (PREVIOUS_CUTOFF, AS_OF_CUTOFF)]
     if latest is not None:
         runs.append((latest, rules.all_flags(t)))
-    store = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return alert_store.upsert_runs(spark, runs, f"{_output_dir(spark, 'alert_store_upsert')}/{store}")
+    store = f"{_output_dir(spark, 'alert_store_upsert')}/{_folder_key(data_dir)}"
+    return alert_store.upsert_runs(spark, runs, store)
+
+
+def confirmed_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely users are linked to confirmed accounts through shared addresses."""
+    return exposure.confirmed_exposure(_transfers(spark, data_dir), _reviews(spark, data_dir))
+
+
+def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that each possible threshold would flag, and how reviews judged them."""
+    return calibration.threshold_calibration(_transfers(spark, data_dir), _reviews(spark, data_dir))
+
+
+def address_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user first paid an address, and how many had by then."""
+    return measures.address_first_seen(_transfers(spark, data_dir))
+
+
+def weekly_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes alerts and scores by calendar week; returns the alerts read back."""
+    return weekly.weekly_run(spark, _transfers(spark, data_dir), _output_dir(spark, "weekly_monitoring_run"))
+
+
+def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes a case file for every flagged user and the transfers behind it."""
+    return cases.write_case_files(
+        spark,
+        _transfers(spark, data_dir),
+        _accounts(spark, data_dir),
+        _reviews(spark, data_dir),
+        _output_dir(spark, "case_files"),
+    )
+
+
+def feed_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the landing feed into the ledger; returns each alert's copies before and after."""
+    return feed_run.feed_run(
+        spark, _transfers(spark, data_dir), _feed(spark, data_dir), _output_dir(spark, "feed_monitoring_run")
+    )

@@ -169,6 +169,29 @@ def address_users(edges: DataFrame) -> DataFrame:
     return edges.groupBy("to_address").agg(F.count(F.lit(1)).alias("n_users"))
 
 
+def address_first_seen(transfers: DataFrame) -> DataFrame:
+    """Per address and paying user the first day, and the address's users up to that day.
+
+    Columns: to_address, user_id, first_day, n_users.  Users without a dated
+    withdrawal come last.  Users are counted per address and day first, so the
+    running count sorts one row per day, however many users an address has.
+    """
+    first = (
+        transfers.filter(
+            F.col("user_id").isNotNull() & is_withdrawal() & F.col("to_address").isNotNull()
+        )
+        .groupBy("to_address", "user_id")
+        .agg(F.min(calendar_day(F.col("timestamp"))).alias("first_day"))
+    )
+    upto = Window.partitionBy("address").orderBy(F.col("day").asc_nulls_last())
+    counts = first.groupBy(F.col("to_address").alias("address"), F.col("first_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    counts = counts.withColumn("n_users", F.sum("n").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+    same = (F.col("to_address") == F.col("address")) & F.col("first_day").eqNullSafe(F.col("day"))
+    return first.join(counts, same).select("to_address", "user_id", "first_day", "n_users")
+
+
 def fund_flow_edges(transfers: DataFrame) -> DataFrame:
     """One edge per (user, destination address) with its flow statistics."""
     rows = user_rows(

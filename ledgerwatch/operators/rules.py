@@ -134,7 +134,14 @@ def shared_alerts(
     later replace the alerts of particular addresses.
     """
     shared = m.address_users(edges).filter(F.col("n_users") >= th.shared_min_users)
-    pairs = edges.join(shared, "to_address")
+    alerts = shared_pair_alerts(edges.join(shared, "to_address"), th, keep_address=True)
+    return alerts if keep_address else alerts.select(*ALERT_COLUMNS)
+
+
+def shared_pair_alerts(
+    pairs: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, keep_address: bool = False
+) -> DataFrame:
+    """Alerts of users and shared addresses, ``(to_address, user_id, n_users)``."""
     alerts = _alerts(
         pairs.withColumn("_address", F.col("to_address")),
         "SHARED_ADDRESS",

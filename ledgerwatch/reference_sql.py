@@ -411,3 +411,31 @@ UNION ALL
 SELECT w.user_id, 'PASS_THROUGH', w.tx_id, NULL FROM w JOIN best b ON b.user_id = w.user_id
   AND w.ts > b.t0 AND w.ts <= b.t0 + INTERVAL 24 HOUR
 """
+
+ADDRESS_FIRST_SEEN_SQL = """
+WITH f AS (SELECT to_address, user_id, min(CAST("timestamp" AS DATE)) AS first_day
+           FROM transfers WHERE user_id IS NOT NULL AND direction = 'withdrawal' AND to_address IS NOT NULL
+           GROUP BY ALL)
+SELECT to_address, user_id, first_day,
+       count(*) OVER (PARTITION BY to_address ORDER BY first_day ASC NULLS LAST) AS n_users
+FROM f
+"""
+
+THRESHOLD_CALIBRATION_SQL = f"""
+WITH e AS (SELECT DISTINCT to_address, user_id FROM ({_USERS}) WHERE direction = 'withdrawal' AND to_address IS NOT NULL),
+n AS (SELECT to_address, count(*) AS n FROM e GROUP BY to_address),
+o AS ({_DEPOSIT_OUTFLOW.replace("amount_usd >= 50000", "amount_usd >= 0")}),
+x AS (
+  SELECT 'LARGE_TRANSACTION' AS rule, user_id, max(amount_usd) AS v FROM ({_USERS}) GROUP BY user_id
+  UNION ALL SELECT 'STRUCTURING', user_id, count(*) FROM ({_USERS})
+            WHERE amount_usd >= 90000 AND amount_usd < 100000 GROUP BY user_id
+  UNION ALL SELECT 'RAPID_FIRE', user_id, max(n_withdrawals) FROM ({DAILY_WITHDRAWAL_COUNTS_SQL}) GROUP BY user_id
+  UNION ALL SELECT 'HIGH_VELOCITY', user_id, peak_usd FROM ({PEAK_24H_OUTFLOW_SQL})
+  UNION ALL SELECT 'SHARED_ADDRESS', user_id, max(n) FROM e JOIN n USING (to_address) GROUP BY user_id
+  UNION ALL SELECT 'PASS_THROUGH', user_id, max(amt) FROM o WHERE sent >= 0.8 * amt AND sent <= 1.5 * amt GROUP BY user_id),
+j AS (SELECT x.*, l.label FROM x LEFT JOIN ({_LATEST_OUTCOME}) l USING (user_id) WHERE v > 0)
+SELECT DISTINCT rule, CAST(v AS DECIMAL(38,2)) AS threshold, count(*) OVER w AS n_users,
+       count(*) FILTER (WHERE label = 1) OVER w AS n_confirmed,
+       count(*) FILTER (WHERE label = 0) OVER w AS n_cleared
+FROM j WINDOW w AS (PARTITION BY rule ORDER BY v DESC)
+"""

@@ -49,6 +49,8 @@ MORE_CASES = [
     ("user_rule_matrix", R.USER_RULE_MATRIX_SQL),
     ("rule_precision", R.RULE_PRECISION_SQL),
     ("approx_top_addresses", R.APPROX_TOP_ADDRESSES_SQL),
+    ("address_first_seen", R.ADDRESS_FIRST_SEEN_SQL),
+    ("threshold_calibration", R.THRESHOLD_CALIBRATION_SQL),
 ]
 
 
