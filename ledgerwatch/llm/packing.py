@@ -62,7 +62,7 @@ class WordTokenizer(dict):
     def __missing__(self, raw: bytes) -> bytes:
         word = raw.decode()
         stem = word.rstrip(_PUNCTUATION)
-        if stem.isalpha():
+        if stem.lower().isalpha():  # not so where lower case adds a mark, as with a dotted capital I
             ids = self._encode(stem.lower() if stem.isascii() else stem)
             if len(stem) < len(word):
                 ids += self._encode(word[len(stem) :])
@@ -87,6 +87,8 @@ def _cut(path: str, capacity: int, last: int, with_ids: bool):
     end = struct.pack("<I", last)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        # Known words fill much of a worker, so give back what its earlier tasks left unused.
+        pa.default_memory_pool().release_unused()
         tokenizer = word_tokenizer(path)
         docs, pieces, found = [], [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
