@@ -87,8 +87,6 @@ def _cut(path: str, capacity: int, last: int, with_ids: bool):
     end = struct.pack("<I", last)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        # Known words fill much of a worker, so give back what its earlier tasks left unused.
-        pa.default_memory_pool().release_unused()
         tokenizer = word_tokenizer(path)
         docs, pieces, found = [], [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
