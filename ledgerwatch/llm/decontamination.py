@@ -145,7 +145,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits")),
         "benchmark",
     )
-    hit = texts.mapInArrow(membership.only(found.select("doc_id")), texts.schema)
+    # Stored, as two Python steps in one task would keep twice the workers alive for later jobs.
+    hit = stored(texts.mapInArrow(membership.only(found.select("doc_id")), texts.schema), "benchmark")
     schema = "doc_id long, item_id long, start_word long, end_word long, equal_words long"
     return hit.join(found, "doc_id").mapInArrow(words.per_batch(_verify), schema).distinct()
 
