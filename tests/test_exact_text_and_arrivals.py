@@ -78,5 +78,21 @@ def test_files_that_land_out_of_order_count(spark, small_dir, tmp_path):
     assert _same(got, jobs.daily_withdrawal_counts(spark, small_dir))
 
 
+def test_days_are_final_once(spark, small_dir, tmp_path):
+    t = ledger.read_transfers(spark, f"{small_dir}/transfers.parquet")
+    cut = F.lit(dt.datetime(2026, 6, 22)).cast("timestamp_ntz")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    finals = []
+    for part in (t.filter(F.col("ingested_at") <= cut), t.filter(F.col("ingested_at") > cut)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        got = stateful.stream_final_daily_withdrawal_counts(spark, landing, state).cache()
+        finals.append(got.filter("is_final").drop("is_final"))
+        assert finals[-1].count() > 0
+        assert got.filter("NOT is_final AND day < '2026-06-10'").count() == 0
+    assert finals[0].exceptAll(finals[1]).count() == 0
+    assert got.count() == got.select("user_id", "day").distinct().count()
+    assert _same(got.drop("is_final"), jobs.daily_withdrawal_counts(spark, small_dir))
+
+
 def test_scenario_run_types(spark, small_dir):
     assert dict(jobs.scenario_monitoring_run(spark, small_dir).dtypes)["scenario_id"] == "bigint"
