@@ -33,27 +33,23 @@ def alert_delta(
 ) -> DataFrame:
     """(user, rule) pairs whose alerts differ between two cut-offs.
 
-    Each run is reduced to one row per (user, rule) holding the sorted
-    multiset of its alert texts; the two reductions meet in a full outer join
-    on (user, rule).
+    Equal alerts are counted for each cut-off, and the counts are then compared
+    by (user, rule), so that a user with very many alerts is never gathered.
     """
-
-    def held(flags: DataFrame, side: str) -> DataFrame:
-        return flags.groupBy("user_id", "rule").agg(
-            F.array_sort(F.collect_list(F.struct("severity", "detail", "evidence"))).alias(side)
-        )
-
-    a = held(flags_as_of(transfers, earlier, th), "a")
-    b = held(flags_as_of(transfers, later, th), "b")
-    joined = a.join(b, ["user_id", "rule"], "full_outer")
+    counts = _alert_counts(flags_as_of(transfers, earlier, th), flags_as_of(transfers, later, th))
     status = (
-        F.when(F.col("a").isNull(), F.lit("new"))
-        .when(F.col("b").isNull(), F.lit("gone"))
-        .when(F.col("a") != F.col("b"), F.lit("changed"))
-    )
-    return joined.select("user_id", "rule", status.alias("status")).filter(
-        F.col("status").isNotNull()
+        F.when(F.sum("na") == 0, F.lit("new"))
+        .when(F.sum("nb") == 0, F.lit("gone"))
+        .when(F.bool_or(F.col("na") != F.col("nb")), F.lit("changed"))
     )
+    return counts.groupBy("user_id", "rule").agg(status.alias("status")).filter("status IS NOT NULL")
+
+
+def _alert_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Each distinct alert row with how often ``a`` (``na``) and ``b`` (``nb``) hold it."""
+    a = a.withColumn("_a", F.lit(1)).withColumn("_b", F.lit(0))
+    b = b.withColumn("_a", F.lit(0)).withColumn("_b", F.lit(1))
+    return a.unionByName(b).groupBy(*ALERT_COLUMNS).agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
 
 
 def on_time(transfers: DataFrame, late_hours: int = 24) -> DataFrame:
@@ -66,11 +62,7 @@ def late_arrival_impact(
     transfers: DataFrame, late_hours: int = 24, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Alert rows whose multiplicity differs with and without late rows."""
-    a = all_flags(on_time(transfers, late_hours), th).withColumn("_a", F.lit(1)).withColumn("_b", F.lit(0))
-    b = all_flags(transfers, th).withColumn("_a", F.lit(0)).withColumn("_b", F.lit(1))
-    counts = a.unionByName(b).groupBy(*ALERT_COLUMNS).agg(
-        F.sum("_a").alias("na"), F.sum("_b").alias("nb")
-    )
+    counts = _alert_counts(all_flags(on_time(transfers, late_hours), th), all_flags(transfers, th))
     return counts.filter(F.col("na") != F.col("nb")).select(
         *ALERT_COLUMNS,
         F.when(F.col("nb") > F.col("na"), F.lit("added")).otherwise(F.lit("removed")).alias("change"),

@@ -78,6 +78,13 @@ def test_files_that_land_out_of_order_count(spark, small_dir, tmp_path):
     assert _same(got, jobs.daily_withdrawal_counts(spark, small_dir))
 
 
+def test_final_days_of_odd_rows(spark, odd_dir, tmp_path):
+    got = stateful.stream_final_daily_withdrawal_counts(
+        spark, f"{odd_dir}/transfers*.parquet", str(tmp_path)
+    )
+    assert _same(got.drop("is_final"), jobs.daily_withdrawal_counts(spark, odd_dir))
+
+
 def test_days_are_final_once(spark, small_dir, tmp_path):
     t = ledger.read_transfers(spark, f"{small_dir}/transfers.parquet")
     cut = F.lit(dt.datetime(2026, 6, 22)).cast("timestamp_ntz")
