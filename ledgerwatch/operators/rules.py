@@ -55,15 +55,19 @@ def large_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Da
     )
 
 
-def first_amounts(rows: DataFrame, k: int, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """The first ``k`` amounts per group by (timestamp, tx_id), null times last.
+def first_rows(rows: DataFrame, k: int, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The first ``k`` rows per group by (timestamp, tx_id), null times last, numbered as ``rn``.
 
     ``row_number() <= k`` is planned with a map-side partial group limit, so
     each map task ships at most ``k`` rows per group.
     """
     order = Window.partitionBy(*by).orderBy(F.col("timestamp").asc_nulls_last(), F.col("tx_id"))
-    first = rows.withColumn("rn", F.row_number().over(order)).filter(F.col("rn") <= k)
-    return first.groupBy(*by).agg(
+    return rows.withColumn("rn", F.row_number().over(order)).filter(F.col("rn") <= k)
+
+
+def first_amounts(rows: DataFrame, k: int, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The amounts of the first ``k`` rows per group, in order."""
+    return first_rows(rows, k, by).groupBy(*by).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rn", "amount_usd"))), lambda s: s["amount_usd"]
         ).alias("amounts")
@@ -80,9 +84,13 @@ def structuring(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Da
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= th.structuring_min_count)
     )
-    listed = counts.join(first_amounts(band, th.evidence_amounts), "user_id")
+    return structuring_alerts(counts.join(first_amounts(band, th.evidence_amounts), "user_id"), th)
+
+
+def structuring_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Structuring alerts from per-user ``n`` and the first ``amounts`` in the band."""
     return _alerts(
-        listed,
+        per_user.filter(F.col("n") >= th.structuring_min_count),
         "STRUCTURING",
         text.structuring_detail(F.col("n"), F.lit(th.band_lo_usd), F.lit(th.band_hi_usd)),
         text.structuring_evidence(F.col("amounts")),
@@ -91,11 +99,13 @@ def structuring(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Da
 
 def rapid_fire(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Users with more than the daily limit of withdrawals on a calendar day."""
-    peaks = m.busiest_days(m.daily_withdrawals(transfers)).filter(
-        F.col("peak") > th.rapid_fire_per_day
-    )
+    return rapid_fire_alerts(m.busiest_days(m.daily_withdrawals(transfers)), th)
+
+
+def rapid_fire_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Rapid-fire alerts from per-user ``peak`` and ``busiest_day``."""
     return _alerts(
-        peaks,
+        per_user.filter(F.col("peak") > th.rapid_fire_per_day),
         "RAPID_FIRE",
         text.rapid_fire_detail(F.col("peak"), F.lit(th.rapid_fire_per_day)),
         text.rapid_fire_evidence(F.col("busiest_day")),
@@ -104,11 +114,13 @@ def rapid_fire(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
 
 def high_velocity(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Users whose trailing 24-hour withdrawal total reaches the velocity limit."""
-    peaks = m.peak_outflow(transfers, th.velocity_window_hours).filter(
-        F.col("peak_usd") >= th.velocity_24h_usd
-    )
+    return velocity_alerts(m.peak_outflow(transfers, th.velocity_window_hours), th)
+
+
+def velocity_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Velocity alerts from per-user ``peak_usd`` and ``total_usd``."""
     return _alerts(
-        peaks,
+        per_user.filter(F.col("peak_usd") >= th.velocity_24h_usd),
         "HIGH_VELOCITY",
         text.velocity_detail(F.col("peak_usd"), F.lit(th.velocity_24h_usd)),
         text.velocity_evidence(F.col("total_usd")),
@@ -170,11 +182,13 @@ def pass_through(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> D
     qualifying = out.filter(
         m.within_ratio(F.col("sent_usd"), F.col("amount_usd"), th.pass_ratio_lo, th.pass_ratio_hi)
     )
-    best = closest_pass_through(qualifying).withColumn(
-        "pct", text.half_even_percent(F.col("sent_usd"), F.col("amount_usd"))
-    )
+    return pass_through_alerts(closest_pass_through(qualifying), th)
+
+
+def pass_through_alerts(per_user: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Pass-through alerts from each user's closest ``deposit_at, amount_usd, sent_usd``."""
     return _alerts(
-        best,
+        per_user.withColumn("pct", text.half_even_percent(F.col("sent_usd"), F.col("amount_usd"))),
         "PASS_THROUGH",
         text.pass_through_detail(
             F.col("amount_usd"), F.col("sent_usd"), F.lit(th.pass_window_hours), F.col("pct")
