@@ -286,11 +286,11 @@ def scenario_monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitors the ledger in weekly arrival windows, re-screening only the users and
+    """Monitors the ledger in weekly arrival windows, measuring only the days and
     addresses each window touches; returns the alerts after the last window.
 
     Each folder of tables has a state of its own, which later calls go on with."""
-    state = f"{_output_dir(spark, 'incremental_monitoring')}/{_folder_key(data_dir)}"
+    state = f"{_output_dir(spark, 'incremental_monitoring')}/user-totals/{_folder_key(data_dir)}"
     out = monitor.incremental_alerts(
         spark,
         _transfers(spark, data_dir),
