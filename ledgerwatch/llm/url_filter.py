@@ -49,10 +49,16 @@ def with_rules(urls: DataFrame, rules=RULES) -> DataFrame:
 
 
 def _runs(urls: DataFrame) -> DataFrame:
-    """Every four-character run of ``url``, started before the first character."""
+    """Every four-character run of ``url``, started before the first character.
+
+    The runs carry the other columns but not the URL, so work grows with its length only.
+    """
     text = F.concat(F.lit("^" * (ORDER - 1)), "url", F.lit("$"))
-    at = F.sequence(F.lit(1), F.char_length(text) - (ORDER - 1))
-    return urls.withColumn("run", F.explode(F.transform(at, lambda i: F.substr(text, i, F.lit(ORDER)))))
+    letters = urls.withColumn("letters", F.split(text, ""))
+    at = F.sequence(F.lit(0), F.size("letters") - ORDER)
+    run = lambda i: F.concat(*(F.get("letters", i + k) for k in range(ORDER)))
+    kept = [c for c in urls.columns if c != "url"]
+    return letters.select(*kept, F.explode(F.transform(at, run)).alias("run"))
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
@@ -94,15 +100,18 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     url = F.coalesce("url", F.lit("")).alias("url")
     judged = with_rules(pages.select("page_id", url, host.alias("host"), path.alias("path")), rules)
-    urls = stored(judged.groupBy("url", "rule_verdict").agg(F.count("*").alias("pages")), "urls")
-    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    # Two hashes stand for a URL: 96 bits, so that no two of many billions share both.
+    judged = judged.withColumns({"key1": F.xxhash64("url"), "key2": F.hash("url")})
+    key = ["key1", "key2"]
+    urls = stored(judged.groupBy(*key, "url", "rule_verdict").agg(F.count("*").alias("pages")), "urls")
+    held_out = F.pmod("key1", F.lit(HELD_OUT)) == 0
     sample = lambda kind: F.sum(F.when(~held_out & (F.col("rule_verdict") == kind), F.col("pages")).otherwise(0))
     runs = _runs(urls)
     counts = runs.groupBy("run").agg(sample("allow").alias("allow"), sample("block").alias("block"))
     scores = stored(run_scores(stored(counts, "urls")), "urls")
     scored = stored(
         runs.join(scores, "run")
-        .groupBy("url", "rule_verdict")
+        .groupBy(*key, "rule_verdict")
         .agg(F.avg("score").alias("score")),
         "urls",
     )
@@ -119,6 +128,6 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     else:
         margin = -1.0
     by_model = F.when(F.col("score") < margin, "block").otherwise("allow")
-    return judged.join(scored.drop("rule_verdict"), "url").select(
+    return judged.join(scored.drop("rule_verdict"), key).select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", by_model).alias("verdict"), "score"
     )
