@@ -104,7 +104,7 @@ def pass_through_days(timed: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) ->
     ).withColumn("full", end_of_cut - F.col("t") >= window).withColumn(
         "qid", F.struct("tx_id", "k")
     ).withColumn("cut_day", F.date_from_unix_date((day0 + F.col("k")).cast("int")))
-    withdrawals = m.used_withdrawals(timed).select("user_id", "t", "amount_usd")
+    withdrawals = m.used_withdrawals(timed, collapse=False).select("tx_id", "user_id", "t", "amount_usd")
     sums = interval_sums(
         withdrawals,
         queries,
@@ -115,6 +115,8 @@ def pass_through_days(timed: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) ->
         lower=F.lit(0).cast("long"),
         upper=F.col("upper"),
         payload=["user_id", "amount_usd", "full", "cut_day"],
+        collapse=True,
+        data_id="tx_id",
     )
     ok = sums.filter(
         m.within_ratio(F.col("sent_usd"), F.col("amount_usd"), th.pass_ratio_lo, th.pass_ratio_hi)

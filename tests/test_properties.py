@@ -71,6 +71,18 @@ def test_interval_sums_collapse_copies_without_a_shuffle_of_their_own(spark, sma
     for name in ("trailing_24h_outflow", "pass_through_candidates"):
         plan = _plan(getattr(jobs, name)(spark, small_dir))
         keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-        # Copies are removed after the (user, minute) repartition, so no exchange hashes whole rows by tx_id.
+        # Copies are removed after the (user, day) repartition, so no exchange hashes whole rows by tx_id.
         assert keys and not any(k.startswith("tx_id") for k in keys), keys
         assert "REPARTITION_BY_COL" in plan
+
+
+def _shuffled_by(df):
+    import re
+
+    return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(df))
+
+
+def test_trailing_sums_shuffle_the_ledger_once(spark, small_dir):
+    from ledgerwatch import jobs
+
+    assert len(_shuffled_by(jobs.trailing_24h_outflow(spark, small_dir))) == 1
