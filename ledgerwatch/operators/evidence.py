@@ -21,7 +21,11 @@ def _rows(df: DataFrame, rule: str, address=None) -> DataFrame:
 
 
 def alert_evidence_transfers(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row per (user, rule, supporting tx_id) of every alert."""
+    """One row per (user, rule, supporting tx_id) of every alert.
+
+    Copies of a transfer are removed from the supporting rows at the end, where
+    the ledger is already narrowed down to them.
+    """
     large = m.user_rows(transfers, m.amount_at_least(th.large_tx_usd), ["amount_usd"])
 
     band = m.user_rows(transfers, m.amount_in_band(th.band_lo_usd, th.band_hi_usd), ["amount_usd"])
@@ -36,11 +40,11 @@ def alert_evidence_transfers(transfers: DataFrame, th: Thresholds = DEFAULT_THRE
         .select("user_id", F.col("busiest_day").alias("day"))
     )
     day_rows = m.user_rows(
-        transfers, m.is_withdrawal() & F.col("timestamp").isNotNull(), ["timestamp"]
+        transfers, m.is_withdrawal() & F.col("timestamp").isNotNull(), ["timestamp"], collapse=False
     ).withColumn("day", calendar_day(F.col("timestamp")))
     rapid = day_rows.join(busiest, ["user_id", "day"], "left_semi")
 
-    used = m.used_withdrawals(transfers)
+    used = m.used_withdrawals(transfers, collapse=False)
     peaks = (
         m.peak_outflow(transfers, th.velocity_window_hours)
         .filter(F.col("peak_usd") >= th.velocity_24h_usd)
@@ -58,7 +62,7 @@ def alert_evidence_transfers(transfers: DataFrame, th: Thresholds = DEFAULT_THRE
         m.address_users(edges).filter(F.col("n_users") >= th.shared_min_users), "to_address"
     ).select("to_address", "user_id")
     paying = m.user_rows(
-        transfers, m.is_withdrawal() & F.col("to_address").isNotNull(), ["to_address"]
+        transfers, m.is_withdrawal() & F.col("to_address").isNotNull(), ["to_address"], collapse=False
     ).join(shared, ["to_address", "user_id"], "left_semi")
 
     out = m.deposit_outflow(transfers, th.pass_min_deposit_usd, th.pass_window_hours)
@@ -87,4 +91,4 @@ def alert_evidence_transfers(transfers: DataFrame, th: Thresholds = DEFAULT_THRE
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result
+    return result.distinct()

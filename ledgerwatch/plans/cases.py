@@ -9,7 +9,6 @@ from ledgerwatch import schema
 from ledgerwatch.operators import rules, scoring
 from ledgerwatch.operators.evidence import alert_evidence_transfers
 from ledgerwatch.schema import MONEY_SUM
-from ledgerwatch.sources.ledger import transactions
 
 
 def _listed(rows: DataFrame, order: list[str], fields: list[str], name: str) -> DataFrame:
@@ -74,5 +73,7 @@ def write_case_files(
 
     flags = written(rules.all_flags(transfers), "alerts")
     support = alert_evidence_transfers(transfers).select("user_id", "tx_id").distinct()
-    support = written(support.join(transactions(transfers).drop("user_id"), "tx_id"), "supporting_transfers")
+    # Copies are removed after the join, which has brought them together.
+    rows = transfers.select(*schema.TRANSFER_COLUMNS).drop("user_id")
+    support = written(support.join(rows, "tx_id").distinct(), "supporting_transfers")
     return written(case_files(flags, support, accounts, reviews), "cases")

@@ -86,3 +86,10 @@ def test_trailing_sums_shuffle_the_ledger_once(spark, small_dir):
     from ledgerwatch import jobs
 
     assert len(_shuffled_by(jobs.trailing_24h_outflow(spark, small_dir))) == 1
+
+
+def test_evidence_collapses_copies_only_in_the_supporting_rows(spark, small_dir):
+    from ledgerwatch import jobs
+
+    keys = _shuffled_by(jobs.alert_evidence_transfers(spark, small_dir))
+    assert keys and not any(k.startswith("tx_id") and "to_address" in k for k in keys), keys
