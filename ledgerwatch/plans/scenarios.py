@@ -42,7 +42,15 @@ def _settings(settings: DataFrame) -> DataFrame:
     return F.broadcast(settings)
 
 
+def _between(transfers: DataFrame, settings: DataFrame, least: str, below: str | None = None) -> DataFrame:
+    """Transfers with an amount that some scenario can accept, before any shuffle."""
+    widest = settings.agg(F.min(least).alias("_lo"), *([F.max(below).alias("_hi")] if below else []))
+    fits = F.col("amount_usd") >= F.col("_lo")
+    return transfers.join(F.broadcast(widest), fits & (F.col("amount_usd") < F.col("_hi")) if below else fits, "left_semi")
+
+
 def scenario_large(transfers: DataFrame, settings: DataFrame) -> DataFrame:
+    transfers = _between(transfers, settings, "large_tx_usd")
     rows = m.user_rows(transfers, F.col("amount_usd").isNotNull(), ["amount_usd"])
     s = _settings(settings.select("scenario_id", "large_tx_usd"))
     pairs = rows.join(s, rows["amount_usd"] >= s["large_tx_usd"])
@@ -61,6 +69,7 @@ def scenario_large(transfers: DataFrame, settings: DataFrame) -> DataFrame:
 
 def scenario_structuring(transfers: DataFrame, settings: DataFrame) -> DataFrame:
     th = DEFAULT_THRESHOLDS
+    transfers = _between(transfers, settings, "band_lo_usd", "band_hi_usd")
     rows = m.user_rows(transfers, F.col("amount_usd").isNotNull(), ["amount_usd", "timestamp"])
     s = _settings(settings.select("scenario_id", "band_lo_usd", "band_hi_usd"))
     band = rows.join(
@@ -137,7 +146,7 @@ def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFram
         )
     )
     deposits = m.user_rows(
-        transfers,
+        _between(transfers, settings, "pass_min_deposit_usd"),
         m.is_deposit() & F.col("timestamp").isNotNull() & F.col("amount_usd").isNotNull(),
         ["amount_usd", "timestamp"],
     )
@@ -149,7 +158,7 @@ def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFram
         .withColumn("t", epoch_micros(F.col("timestamp")))
         .withColumn("qid", F.struct("tx_id", "pass_window_hours"))
     )
-    withdrawals = m.used_withdrawals(transfers).select("user_id", "t", "amount_usd")
+    withdrawals = m.used_withdrawals(transfers, collapse=False).select("tx_id", "user_id", "t", "amount_usd")
     sums = interval_sums(
         withdrawals,
         queries,
@@ -160,6 +169,8 @@ def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFram
         lower=F.lit(0).cast("long"),
         upper=hours_micros(F.col("pass_window_hours")),
         payload=["tx_id", "user_id", "timestamp", "amount_usd", "pass_window_hours"],
+        collapse=True,
+        data_id="tx_id",
     ).select(
         "tx_id",
         "user_id",

@@ -63,3 +63,12 @@ def test_sweep_and_diff_are_consistent(inputs):
     assert len(diff) == sum(
         len({(u, r) for x, u, r in held if x == sid} ^ default) for sid in {r.scenario_id for r in s.collect()} - {1}
     )
+
+
+def test_amounts_that_no_scenario_accepts_are_left_out_first(spark):
+    from ledgerwatch.plans.scenarios import _between
+
+    rows = spark.createDataFrame([(1, 10), (2, 50), (3, 79), (4, 80), (5, None)], "tx_id long, amount_usd int")
+    settings = spark.createDataFrame([(50, 60), (70, 80)], "lo int, hi int")
+    assert {r.tx_id for r in _between(rows, settings, "lo").collect()} == {2, 3, 4}
+    assert {r.tx_id for r in _between(rows, settings, "lo", "hi").collect()} == {2, 3}
