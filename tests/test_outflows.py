@@ -13,6 +13,7 @@ from ledgerwatch import schema
 from ledgerwatch.config import DEFAULT_THRESHOLDS
 from ledgerwatch.operators import measures as m
 from ledgerwatch.operators import rules
+from ledgerwatch.streaming import user_totals
 
 
 def _ledger(spark):
@@ -49,3 +50,12 @@ def test_frequent_addresses_are_counted_exactly(spark):
     found = m.shared_address_edges(spark.createDataFrame(edges, "to_address string, user_id string"), 5)
     expected = {(f"a{i}", f"U{j}", i % 7) for i in range(30) if i % 7 >= 5 for j in range(i % 7)}
     assert {tuple(r) for r in found.select("to_address", "user_id", "n_users").collect()} == expected
+
+
+def _shuffles_by_time(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Exchange hashpartitioning\([^)]*\), REPARTITION", plan))
+
+
+def test_measures_of_a_day_send_withdrawals_by_time_once(spark):
+    assert _shuffles_by_time(user_totals.day_measures(_ledger(spark))) == 1
