@@ -13,6 +13,7 @@ from ledgerwatch import schema
 from ledgerwatch.config import DEFAULT_THRESHOLDS
 from ledgerwatch.operators import measures as m
 from ledgerwatch.operators import rules
+from ledgerwatch.operators.model import user_features
 from ledgerwatch.streaming import user_totals
 
 
@@ -59,3 +60,9 @@ def _shuffles_by_time(df):
 
 def test_measures_of_a_day_send_withdrawals_by_time_once(spark):
     assert _shuffles_by_time(user_totals.day_measures(_ledger(spark))) == 1
+
+
+def test_user_features_send_withdrawals_by_time_once_and_rows_unmultiplied(spark):
+    features = user_features(_ledger(spark))
+    assert _shuffles_by_time(features) == 1
+    assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
