@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.config import DEFAULT_THRESHOLDS, RULE_ORDER, RULE_SEVERITY
+from ledgerwatch.config import DEFAULT_THRESHOLDS, RULE_ORDER
 from ledgerwatch.functions import text
 from ledgerwatch.functions.timekeys import epoch_micros, hours_micros
 from ledgerwatch.operators import measures as m
 from ledgerwatch.operators.intervals import interval_sums
-from ledgerwatch.operators.rules import closest_pass_through
+from ledgerwatch.operators.rules import alert, closest_pass_through
 from ledgerwatch.operators.scoring import risk_scores
 from ledgerwatch.schema import ALERT_COLUMNS, MONEY_SUM
 
@@ -28,13 +28,8 @@ SCENARIO_ALERT_COLUMNS = ["scenario_id", *ALERT_COLUMNS]
 
 
 def _alerts(df: DataFrame, rule: str, detail, evidence) -> DataFrame:
-    return df.select(
-        "scenario_id",
-        "user_id",
-        F.lit(rule).alias("rule"),
-        F.lit(RULE_SEVERITY[rule]).alias("severity"),
-        detail.alias("detail"),
-        evidence.alias("evidence"),
+    return df.select("scenario_id", "user_id", alert(rule, detail, evidence).alias("a")).select(
+        "scenario_id", "user_id", "a.*"
     )
 
 
@@ -99,28 +94,21 @@ def scenario_structuring(transfers: DataFrame, settings: DataFrame) -> DataFrame
     )
 
 
-def scenario_rapid_fire(transfers: DataFrame, settings: DataFrame) -> DataFrame:
-    peaks = m.busiest_days(m.daily_withdrawals(transfers))
-    s = _settings(settings.select("scenario_id", "rapid_fire_per_day"))
-    hit = peaks.join(s, peaks["peak"] > s["rapid_fire_per_day"])
-    return _alerts(
-        hit,
+def scenario_outflows(transfers: DataFrame, settings: DataFrame) -> DataFrame:
+    """Rapid-fire and velocity alerts, from one pass over the withdrawals."""
+    days = m.daily_outflows(transfers, before_hours=DEFAULT_THRESHOLDS.velocity_window_hours)
+    s = _settings(settings.select("scenario_id", "rapid_fire_per_day", "velocity_24h_usd"))
+    count, per_day = F.col("busiest.n"), F.col("rapid_fire_per_day")
+    peak, limit = F.col("peak_usd"), F.col("velocity_24h_usd")
+    rapid = alert(
         "RAPID_FIRE",
-        text.rapid_fire_detail(F.col("peak"), F.col("rapid_fire_per_day")),
-        text.rapid_fire_evidence(F.col("busiest_day")),
-    )
-
-
-def scenario_high_velocity(transfers: DataFrame, settings: DataFrame) -> DataFrame:
-    peaks = m.peak_outflow(transfers, DEFAULT_THRESHOLDS.velocity_window_hours)
-    s = _settings(settings.select("scenario_id", "velocity_24h_usd"))
-    hit = peaks.join(s, peaks["peak_usd"] >= s["velocity_24h_usd"])
-    return _alerts(
-        hit,
-        "HIGH_VELOCITY",
-        text.velocity_detail(F.col("peak_usd"), F.col("velocity_24h_usd")),
-        text.velocity_evidence(F.col("total_usd")),
+        text.rapid_fire_detail(count, per_day),
+        text.rapid_fire_evidence(F.date_from_unix_date(-F.col("busiest.before"))),
     )
+    velocity = alert("HIGH_VELOCITY", text.velocity_detail(peak, limit), text.velocity_evidence(F.col("outflow_usd")))
+    raised = F.array(F.when(count > per_day, rapid), F.when(peak >= limit, velocity))
+    users = m.add_up_outflows(days).join(s, (count > per_day) | (peak >= limit))
+    return users.select("scenario_id", "user_id", F.inline(F.array_compact(raised)))
 
 
 def scenario_shared(transfers: DataFrame, settings: DataFrame) -> DataFrame:
@@ -210,8 +198,7 @@ def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFram
 SCENARIO_RULES = (
     scenario_large,
     scenario_structuring,
-    scenario_rapid_fire,
-    scenario_high_velocity,
+    scenario_outflows,
     scenario_shared,
     scenario_pass_through,
 )

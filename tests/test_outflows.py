@@ -14,6 +14,8 @@ from ledgerwatch.config import DEFAULT_THRESHOLDS
 from ledgerwatch.operators import measures as m
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.model import user_features
+from ledgerwatch.plans.scenarios import scenario_flags, scenario_outflows
+from ledgerwatch.sources import ledger
 from ledgerwatch.streaming import user_totals
 
 
@@ -34,10 +36,10 @@ def _ledger(spark):
 @pytest.mark.parametrize("hours", [(24, 24), (48, 6), (5, 100)])
 def test_rules_agree_together_and_alone(spark, hours):
     th = replace(DEFAULT_THRESHOLDS, velocity_window_hours=hours[0], pass_window_hours=hours[1])
-    ledger = _ledger(spark)
-    alone = Counter(tuple(r) for rule in rules.OUTFLOW_RULES for r in rule(ledger, th).collect())
+    transfers = _ledger(spark)
+    alone = Counter(tuple(r) for rule in rules.OUTFLOW_RULES for r in rule(transfers, th).collect())
     assert {row[1] for row in alone} == {"RAPID_FIRE", "HIGH_VELOCITY", "PASS_THROUGH"}
-    assert Counter(tuple(r) for r in rules.outflow_alerts(ledger, th).collect()) == alone
+    assert Counter(tuple(r) for r in rules.outflow_alerts(transfers, th).collect()) == alone
 
 
 def test_whole_screen_sends_withdrawals_by_time_once(spark):
@@ -66,3 +68,10 @@ def test_user_features_send_withdrawals_by_time_once_and_rows_unmultiplied(spark
     features = user_features(_ledger(spark))
     assert _shuffles_by_time(features) == 1
     assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scenarios_send_withdrawals_by_time_once_for_counts_and_velocity(spark, small_dir):
+    settings = ledger.read_rule_settings(spark, ledger.table_path(small_dir, "rule_settings"))
+    # The second one is for pass-through, whose windows differ by scenario.
+    assert _shuffles_by_time(scenario_flags(_ledger(spark), settings)) == 2
+    assert _shuffles_by_time(scenario_outflows(_ledger(spark), settings)) == 1
