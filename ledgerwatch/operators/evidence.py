@@ -57,7 +57,7 @@ def alert_evidence_transfers(transfers: DataFrame, th: Thresholds = DEFAULT_THRE
         .filter((F.col("t") > F.col("_end") - window) & (F.col("t") <= F.col("_end")))
     )
 
-    shared = m.shared_address_edges(m.address_edges(transfers), th.shared_min_users).select("to_address", "user_id")
+    shared = m.shared_address_edges(m.paid_addresses(transfers), th.shared_min_users).select("to_address", "user_id")
     paying = m.user_rows(
         transfers, m.is_withdrawal() & F.col("to_address").isNotNull(), ["to_address"], collapse=False
     ).join(shared, ["to_address", "user_id"], "left_semi")

@@ -55,6 +55,28 @@ def test_frequent_addresses_are_counted_exactly(spark):
     assert {tuple(r) for r in found.select("to_address", "user_id", "n_users").collect()} == expected
 
 
+def test_repeated_payments_to_an_address_count_a_user_once(spark):
+    # a0 is paid often by five users; a1 has one user with many payments.
+    pairs = [("a0", f"U{i % 5}") for i in range(20)] + [("a1", "U1")] * 20
+    pairs = spark.createDataFrame(pairs, "to_address string, user_id string")
+    expected = [("a0", f"U{i}", 5) for i in range(5)]
+    columns = ["to_address", "user_id", "n_users"]
+    assert sorted(map(tuple, m.shared_address_edges(pairs, 5).select(*columns).collect())) == expected
+    for address, found in (("a0", expected), ("a1", [])):
+        hashes = pairs.filter(pairs["to_address"] == address).select(m.address_hash().alias("_hash"))
+        edges = m.shared_address_edges(pairs, 5, hashes).select(*columns)
+        assert sorted(map(tuple, edges.collect())) == found
+
+
+def _leaves_out_addresses_where_read(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"BroadcastHashJoin \[_mark[^\n]*LeftSemi", plan) is not None
+
+
+def test_payments_to_addresses_of_one_user_are_not_shuffled(spark):
+    assert _leaves_out_addresses_where_read(rules.shared_addresses(_ledger(spark)))
+
+
 def _shuffles_by_time(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return len(re.findall(r"Exchange hashpartitioning\([^)]*\), REPARTITION", plan))
