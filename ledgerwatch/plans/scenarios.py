@@ -112,13 +112,9 @@ def scenario_outflows(transfers: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def scenario_shared(transfers: DataFrame, settings: DataFrame) -> DataFrame:
-    edges = m.address_edges(transfers)
-    counts = m.address_users(edges)
+    fewest = settings.agg(F.min("shared_min_users")).scalar()
     s = _settings(settings.select("scenario_id", "shared_min_users"))
-    shared = counts.join(s, counts["n_users"] >= s["shared_min_users"]).select(
-        "scenario_id", "to_address", "n_users"
-    )
-    pairs = edges.join(shared, "to_address")
+    pairs = m.shared_address_edges(m.paid_addresses(transfers), fewest).join(s, F.col("n_users") >= s["shared_min_users"])
     return _alerts(
         pairs,
         "SHARED_ADDRESS",
