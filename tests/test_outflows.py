@@ -14,6 +14,7 @@ from ledgerwatch.config import DEFAULT_THRESHOLDS
 from ledgerwatch.operators import measures as m
 from ledgerwatch.operators import rules
 from ledgerwatch.operators.model import user_features
+from ledgerwatch.operators.profiles import user_rule_measures
 from ledgerwatch.plans.scenarios import scenario_flags, scenario_outflows, scenario_shared
 from ledgerwatch.sources import ledger
 from ledgerwatch.streaming import user_totals
@@ -77,6 +78,10 @@ def test_payments_to_addresses_of_one_user_are_not_shuffled(spark):
     assert _leaves_out_addresses_where_read(rules.shared_addresses(_ledger(spark)))
 
 
+def test_features_shuffle_no_addresses_of_one_user_to_count_users(spark):
+    assert _leaves_out_addresses_where_read(user_rule_measures(_ledger(spark)))
+
+
 def test_scenarios_shuffle_no_addresses_of_one_user(spark, small_dir):
     settings = ledger.read_rule_settings(spark, ledger.table_path(small_dir, "rule_settings"))
     assert _leaves_out_addresses_where_read(scenario_shared(_ledger(spark), settings))
