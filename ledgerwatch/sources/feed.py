@@ -130,9 +130,7 @@ def upsert_ledger(transfers: DataFrame, feed_rows: DataFrame) -> DataFrame:
     ledger = transfers.select(*TRANSFER_COLUMNS).withColumn("_from_ledger", F.lit(1))
     incoming = feed_rows.select(*TRANSFER_COLUMNS).withColumn("_from_ledger", F.lit(0))
     both = ledger.unionByName(incoming)
-    row = F.struct(*TRANSFER_COLUMNS)
-    return (
-        both.groupBy(F.col("tx_id").alias("_key"))
-        .agg(F.max_by(row, F.struct("ingested_at", "_from_ledger")).alias("r"))
-        .select("r.*")
-    )
+    # The order comes first; only copies agree in both of its columns, so the others never decide.
+    order = ["ingested_at", "_from_ledger"]
+    row = F.struct(*order, *(c for c in TRANSFER_COLUMNS if c not in ("tx_id", *order)))
+    return both.groupBy("tx_id").agg(F.max(row).alias("r")).select("tx_id", "r.*").select(*TRANSFER_COLUMNS)
