@@ -14,12 +14,15 @@ the rules are prefix-monotone except pass-through:
   from the next day on, so a deposit qualifies on its day by its partial sum
   and on every later day by its full sum.
 
-Each (user, rule) becomes a run of days expanded with ``sequence``, so the
+Each (user, rule) becomes a run of days.  Runs are added up by user at the days
+where a score changes, and only the scores are expanded with ``sequence``, so the
 work grows with the ledger plus the output, never with one pass per day.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,31 +143,37 @@ def daily_risk_snapshots(transfers: DataFrame, th: Thresholds = DEFAULT_THRESHOL
             [], "day date, user_id string, risk_score bigint, n_flags bigint, top_rule string"
         )
     last = F.lit(span.hi)
-    runs = rule_days(transfers, th)
-    per_rule_day = (
-        runs.withColumn(
-            "day",
-            F.explode(
-                F.when(F.col("from_day").isNotNull(), F.sequence(F.col("from_day"), last)).otherwise(
-                    F.array(F.col("only_day"))
-                )
-            ),
-        )
+    # Each run adds an alert on its first day and, if it is one day long, takes it back on the next.
+    begins = F.struct(F.coalesce("from_day", "only_day").alias("day"), F.lit(1).alias("gain"))
+    ends = F.when(F.col("only_day").isNotNull(), F.struct(F.date_add("only_day", 1).alias("day"), F.lit(-1).alias("gain")))
+    changes = (
+        rule_days(transfers, th)
+        .select("user_id", "rule", F.inline(F.array_compact(F.array(begins, ends))))
         .filter(F.col("day") <= last)
-        .groupBy("day", "user_id", "rule", "from_day", "only_day")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    # Shared-address runs count once per address; other rules hold at most one alert a day.
-    counted = per_rule_day.groupBy("day", "user_id", "rule").agg(
-        F.when(F.first("rule") == "SHARED_ADDRESS", F.sum("c")).otherwise(F.lit(1)).alias("n")
+        .groupBy("user_id", "day")
+        .agg(*(F.sum(F.when(F.col("rule") == r, F.col("gain")).otherwise(0)).alias(r) for r in RULE_ORDER))
     )
-    weights = F.create_map(
-        *[x for r in RULE_ORDER for x in (F.lit(r), F.lit(SEVERITY_WEIGHTS[RULE_SEVERITY[r]]))]
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    held = changes.select(
+        "user_id",
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last).alias("until"),
+        *(F.sum(r).over(so_far).alias(r) for r in RULE_ORDER),
     )
-    positions = F.create_map(*[x for i, r in enumerate(RULE_ORDER) for x in (F.lit(r), F.lit(i))])
-    w = F.element_at(weights, F.col("rule"))
-    return counted.groupBy("day", "user_id").agg(
-        F.sum(w * F.col("n")).cast("long").alias("risk_score"),
-        F.sum("n").cast("long").alias("n_flags"),
-        F.max_by("rule", F.struct(w, F.element_at(positions, F.col("rule")))).alias("top_rule"),
+    # Shared-address alerts count once per address; other rules hold at most one alert a day.
+    n = {r: F.col(r) if r == "SHARED_ADDRESS" else F.least(F.col(r), F.lit(1)) for r in RULE_ORDER}
+    weight = {r: SEVERITY_WEIGHTS[RULE_SEVERITY[r]] for r in RULE_ORDER}
+    # The heaviest rule comes first, and of equal ones the later.
+    ranked = sorted(RULE_ORDER, key=lambda r: (weight[r], RULE_ORDER.index(r)), reverse=True)
+    scores = held.select(
+        "user_id",
+        "day",
+        "until",
+        reduce(Column.__add__, (n[r] * weight[r] for r in RULE_ORDER)).cast("long").alias("risk_score"),
+        reduce(Column.__add__, n.values()).cast("long").alias("n_flags"),
+        F.coalesce(*(F.when(F.col(r) > 0, F.lit(r)) for r in ranked)).alias("top_rule"),
     )
+    # Days are written out last, so none of them is shuffled.
+    days = F.explode(F.sequence("day", "until")).alias("day")
+    return scores.filter("n_flags > 0").select(days, "user_id", "risk_score", "n_flags", "top_rule")

@@ -51,3 +51,9 @@ def test_days_span_the_timestamp_range(snaps):
     lo, hi = t.agg(F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
     days = {r.day for r in s.select("day").distinct().collect()}
     assert min(days) >= lo and max(days) == hi
+
+
+def test_days_are_written_out_after_the_last_shuffle(snaps):
+    plan = daily_risk_snapshots(snaps[0])._jdf.queryExecution().executedPlan().toString()
+    # A plan lists the last step first.
+    assert plan.index("Generate explode(sequence(day") < plan.index("Exchange")
