@@ -80,20 +80,25 @@ def user_components(edges: DataFrame) -> DataFrame:
 
 
 def address_clusters(transfers: DataFrame) -> DataFrame:
-    """Per user with an edge: cluster id and the user and address counts of its cluster."""
-    edges = stored(m.address_edges(transfers), "clusters")
-    labels = stored(user_components(edges).toDF("user_id", "cluster_id"), "clusters")
-    n_users = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_users"))
-    n_addresses = (
-        edges.join(labels, "user_id")
-        .select("cluster_id", "to_address")
-        .distinct()
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("n_addresses"))
-    )
-    return labels.join(n_users, "cluster_id").join(n_addresses, "cluster_id").select(
-        "user_id", "cluster_id", "n_users", "n_addresses"
+    """Per user with an edge: cluster id and the user and address counts of its cluster.
+
+    Nearly all addresses have one user and link nobody, so only the others are
+    searched for components; a user without any is a cluster of its own.
+    """
+    shared = stored(m.shared_address_edges(m.paid_addresses(transfers), 2), "clusters")
+    labels = user_components(shared)
+    # Each user counts all its addresses; what several users counted is taken back at one of them.
+    counted_again = shared.groupBy("to_address").agg(F.min("user_id").alias("user_id"), (1 - F.count(F.lit(1))).alias("n"))
+    counted = m.address_edges(transfers).select("user_id", F.lit(1).alias("n")).unionByName(counted_again.select("user_id", "n"))
+    users = stored(
+        counted.groupBy("user_id")
+        .agg(F.sum("n").alias("n"))
+        .join(labels, "user_id", "left")
+        .select("user_id", F.coalesce("label", "user_id").alias("cluster_id"), "n"),
+        "clusters",
     )
+    sizes = users.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_addresses"))
+    return users.join(sizes, "cluster_id").select("user_id", "cluster_id", "n_users", "n_addresses")
 
 
 def cluster_summary(transfers: DataFrame, clusters: DataFrame, scores: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from ledgerwatch import jobs
+from ledgerwatch import jobs, schema
 from ledgerwatch.operators import graph
 from tests.helpers import duck_rows
 
@@ -85,3 +85,15 @@ def test_cluster_summary_totals(spark, small_dir):
         by_cluster[r.cluster_id] += flow.get(r.user_id) or 0
     for cid, total in by_cluster.items():
         assert summary[cid].withdrawn_usd == total
+
+
+def test_only_shared_addresses_are_searched_for_clusters(spark, monkeypatch):
+    # Made-up payments: U1, U2 and U3 are linked by two addresses; the others have one user.
+    pairs = [("U1", "a"), ("U2", "a"), ("U2", "b"), ("U3", "b"), ("U3", "c"), ("U4", "d"), ("U4", "d"), ("U4", "e")]
+    rows = [(i, u, "n", "withdrawal", "BTC", None, a, None, None) for i, (u, a) in enumerate(pairs)]
+    linked = []
+    components = graph.user_components
+    monkeypatch.setattr(graph, "user_components", lambda edges: linked.append(edges) or components(edges))
+    got = {tuple(r) for r in graph.address_clusters(spark.createDataFrame(rows, schema.TRANSFERS)).collect()}
+    assert got == {("U1", "U1", 3, 3), ("U2", "U1", 3, 3), ("U3", "U1", 3, 3), ("U4", "U4", 1, 2)}
+    assert {r.to_address for r in linked[0].collect()} == {"a", "b"}
