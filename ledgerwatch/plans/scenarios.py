@@ -7,7 +7,9 @@ small per-user or per-address measures with the settings table.  The settings
 table holds a handful of scenarios and does not grow with the ledger, so it is
 broadcast.  Only rows that can qualify somewhere (amounts at or above the
 smallest large threshold, inside the widest band, deposits at or above the
-smallest minimum) are paired with scenarios.
+smallest minimum) are paired with thresholds.  Scenarios mostly differ in one
+rule, so such rows are paired once with each distinct setting of their rule, and
+the resulting alerts go to all scenarios that have it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ def _alerts(df: DataFrame, rule: str, detail, evidence) -> DataFrame:
     )
 
 
+def _alerts_by_setting(df: DataFrame, settings: DataFrame, by: list[str], rule: str, detail, evidence) -> DataFrame:
+    """Alerts found for each setting ``by`` of a rule, for every scenario that has it."""
+    found = df.select(*by, "user_id", alert(rule, detail, evidence).alias("a"))
+    return found.join(_settings(settings.select("scenario_id", *by)), by).select("scenario_id", "user_id", "a.*")
+
+
 def _settings(settings: DataFrame) -> DataFrame:
     return F.broadcast(settings)
 
@@ -47,15 +55,17 @@ def _between(transfers: DataFrame, settings: DataFrame, least: str, below: str |
 def scenario_large(transfers: DataFrame, settings: DataFrame) -> DataFrame:
     transfers = _between(transfers, settings, "large_tx_usd")
     rows = m.user_rows(transfers, F.col("amount_usd").isNotNull(), ["amount_usd"])
-    s = _settings(settings.select("scenario_id", "large_tx_usd"))
+    s = _settings(settings.select("large_tx_usd").distinct())
     pairs = rows.join(s, rows["amount_usd"] >= s["large_tx_usd"])
-    per = pairs.groupBy("scenario_id", "user_id", "large_tx_usd").agg(
+    per = pairs.groupBy("user_id", "large_tx_usd").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("amount_usd").alias("max_usd"),
         F.sum("amount_usd").alias("total_usd"),
     )
-    return _alerts(
+    return _alerts_by_setting(
         per,
+        settings,
+        ["large_tx_usd"],
         "LARGE_TRANSACTION",
         text.large_detail(F.col("n"), F.col("large_tx_usd")),
         text.large_evidence(F.col("max_usd"), F.col("total_usd")),
@@ -66,13 +76,14 @@ def scenario_structuring(transfers: DataFrame, settings: DataFrame) -> DataFrame
     th = DEFAULT_THRESHOLDS
     transfers = _between(transfers, settings, "band_lo_usd", "band_hi_usd")
     rows = m.user_rows(transfers, F.col("amount_usd").isNotNull(), ["amount_usd", "timestamp"])
-    s = _settings(settings.select("scenario_id", "band_lo_usd", "band_hi_usd"))
+    limits = ["band_lo_usd", "band_hi_usd"]
+    s = _settings(settings.select(*limits).distinct())
     band = rows.join(
         s, (rows["amount_usd"] >= s["band_lo_usd"]) & (rows["amount_usd"] < s["band_hi_usd"])
     )
-    key = ["scenario_id", "user_id"]
+    key = ["user_id", *limits]
     counts = (
-        band.groupBy(*key, "band_lo_usd", "band_hi_usd")
+        band.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= th.structuring_min_count)
     )
@@ -86,8 +97,10 @@ def scenario_structuring(transfers: DataFrame, settings: DataFrame) -> DataFrame
         ).alias("amounts")
     )
     joined = counts.join(listed, key)
-    return _alerts(
+    return _alerts_by_setting(
         joined,
+        settings,
+        limits,
         "STRUCTURING",
         text.structuring_detail(F.col("n"), F.col("band_lo_usd"), F.col("band_hi_usd")),
         text.structuring_evidence(F.col("amounts")),
@@ -124,21 +137,17 @@ def scenario_shared(transfers: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFrame:
-    s = _settings(
-        settings.select(
-            "scenario_id", "pass_window_hours", "pass_min_deposit_usd", "pass_ratio_lo", "pass_ratio_hi"
-        )
-    )
+    # Copies of deposits and withdrawals are removed inside the shuffle of the sums.
     deposits = m.user_rows(
         _between(transfers, settings, "pass_min_deposit_usd"),
         m.is_deposit() & F.col("timestamp").isNotNull() & F.col("amount_usd").isNotNull(),
         ["amount_usd", "timestamp"],
+        collapse=False,
     )
     # One query per (deposit, window length) that some scenario can accept.
+    windows = _settings(settings.groupBy("pass_window_hours").agg(F.min("pass_min_deposit_usd").alias("least")))
     queries = (
-        deposits.join(s, deposits["amount_usd"] >= s["pass_min_deposit_usd"])
-        .select("tx_id", "user_id", "amount_usd", "timestamp", "pass_window_hours")
-        .distinct()
+        deposits.join(windows, F.col("amount_usd") >= F.col("least"))
         .withColumn("t", epoch_micros(F.col("timestamp")))
         .withColumn("qid", F.struct("tx_id", "pass_window_hours"))
     )
@@ -152,41 +161,30 @@ def scenario_pass_through(transfers: DataFrame, settings: DataFrame) -> DataFram
         query_id="qid",
         lower=F.lit(0).cast("long"),
         upper=hours_micros(F.col("pass_window_hours")),
-        payload=["tx_id", "user_id", "timestamp", "amount_usd", "pass_window_hours"],
+        payload=["user_id", "timestamp", "amount_usd"],
         collapse=True,
         data_id="tx_id",
     ).select(
-        "tx_id",
+        "qid.*",
         "user_id",
         F.col("timestamp").alias("deposit_at"),
         "amount_usd",
         F.col("sent_usd").cast(MONEY_SUM).alias("sent_usd"),
-        "pass_window_hours",
-    )
-    rules = _settings(
-        settings.select(
-            "scenario_id",
-            F.col("pass_window_hours").alias("s_hours"),
-            F.col("pass_min_deposit_usd").alias("s_min"),
-            F.col("pass_ratio_lo").alias("s_lo"),
-            F.col("pass_ratio_hi").alias("s_hi"),
-        )
-    )
-    candidates = sums.join(
-        rules,
-        (F.col("pass_window_hours") == F.col("s_hours"))
-        & (F.col("amount_usd") >= F.col("s_min"))
-        & m.within_ratio(F.col("sent_usd"), F.col("amount_usd"), F.col("s_lo"), F.col("s_hi")),
-    ).select("scenario_id", "tx_id", "user_id", "deposit_at", "amount_usd", "sent_usd")
-    best = closest_pass_through(candidates, ("scenario_id", "user_id"))
-    hours = _settings(settings.select("scenario_id", F.col("pass_window_hours").alias("hours")))
-    best = best.join(hours, "scenario_id").withColumn(
+    )
+    limits = ["pass_window_hours", "pass_min_deposit_usd", "pass_ratio_lo", "pass_ratio_hi"]
+    accepted = (F.col("amount_usd") >= F.col("pass_min_deposit_usd")) & m.within_ratio(
+        F.col("sent_usd"), F.col("amount_usd"), F.col("pass_ratio_lo"), F.col("pass_ratio_hi")
+    )
+    candidates = sums.join(_settings(settings.select(*limits).distinct()), "pass_window_hours").filter(accepted)
+    best = closest_pass_through(candidates, ("user_id", *limits)).withColumn(
         "pct", text.half_even_percent(F.col("sent_usd"), F.col("amount_usd"))
     )
-    return _alerts(
+    return _alerts_by_setting(
         best,
+        settings,
+        limits,
         "PASS_THROUGH",
-        text.pass_through_detail(F.col("amount_usd"), F.col("sent_usd"), F.col("hours"), F.col("pct")),
+        text.pass_through_detail(F.col("amount_usd"), F.col("sent_usd"), F.col("pass_window_hours"), F.col("pct")),
         text.pass_through_evidence(F.col("deposit_at"), F.col("pct")),
     )
 

@@ -72,3 +72,10 @@ def test_amounts_that_no_scenario_accepts_are_left_out_first(spark):
     settings = spark.createDataFrame([(50, 60), (70, 80)], "lo int, hi int")
     assert {r.tx_id for r in _between(rows, settings, "lo").collect()} == {2, 3, 4}
     assert {r.tx_id for r in _between(rows, settings, "lo", "hi").collect()} == {2, 3}
+
+
+def test_scenarios_with_the_same_thresholds_are_screened_once(inputs):
+    t, s = inputs[:2]
+    for rule in (scenarios.scenario_large, scenarios.scenario_structuring, scenarios.scenario_pass_through):
+        plan = rule(t, s)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(scenario_id" not in plan
