@@ -211,3 +211,14 @@ def test_marked_ledger_skips_collapse_with_same_result(spark, boundary):
     assert ledger.is_collapsed(marked.filter("amount_usd > 0").select("tx_id", "user_id"))
     assert not ledger.is_collapsed(unique)
     assert normalized(rules.all_flags(marked).collect()) == normalized(rules.all_flags(boundary).collect())
+
+
+@pytest.mark.parametrize("marks", [1, 7, 1 << 22])
+def test_only_replayed_transfers_are_shuffled_to_collapse_them(spark, boundary, monkeypatch, marks):
+    from ledgerwatch.sources import ledger
+
+    monkeypatch.setattr(ledger, "REPLAY_MARKS", marks)
+    copies = boundary.unionAll(boundary.limit(3))
+    unique = ledger.transactions(copies)
+    assert normalized(unique.collect()) == normalized(boundary.distinct().collect())
+    assert "LeftAnti" in unique._jdf.queryExecution().executedPlan().toString()
